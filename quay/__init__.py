@@ -10,3 +10,12 @@ Everything is expressed with DataFrames, Spark SQL and Structured Streaming.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Python tasks (Arrow batch readers
+# of workbooks, XML and CSV bodies) are pickled by value, so executors need
+# only pyspark and pyarrow, not an installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
