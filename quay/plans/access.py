@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quay.operators import grants as G
-from quay.plans.routing import bucket_settings
+from quay.plans.routing import control_settings as bucket_settings
 from quay.session import fresh_dir
 from quay.sources.landing import read_table
 

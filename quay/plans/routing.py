@@ -25,6 +25,14 @@ def bucket_settings(spark: SparkSession, root: str) -> DataFrame:
     return settings_for_listing(read_table(spark, root, "landed_objects"), *settings_tables(spark, root))
 
 
+def control_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Settings of every bucket holding control files (and of all listed buckets)."""
+    buckets = (read_table(spark, root, "landed_objects").select("bucket")
+               .union(read_table(spark, root, "control_files").select("bucket")))
+    from quay.operators.settings import resolve_bucket_settings as resolve
+    return resolve(buckets, *settings_tables(spark, root))
+
+
 def classified_objects(spark: SparkSession, root: str) -> DataFrame:
     """Distinct listed objects with their classification."""
     return classify_objects(distinct_objects(read_table(spark, root, "landed_objects")))
