@@ -103,3 +103,26 @@ def account_id_mismatches(tenants: DataFrame, tenant_configs: DataFrame) -> Data
     lookup_id = F.coalesce(F.col("lookup_account_id"), F.lit(""))
     return (j.filter(F.col("config_account_id") != lookup_id)
             .select("bucket", "tenant", F.col("config_account_id"), lookup_id.alias("lookup_account_id")))
+
+
+def attach_settings(df: DataFrame, tenants: DataFrame, naming_defaults: DataFrame,
+                    tenant_configs: DataFrame) -> DataFrame:
+    """Add tenant, account_id and database to rows with a ``bucket`` column; works on streams.
+
+    The tenant lookup and settings are small static tables joined to each row;
+    the default base name is one value read once.
+    """
+    base_row = (naming_defaults.filter(F.col("code") == "gluedb")
+                .agg(F.max_by("acronym", "line_no").alias("base")).first())
+    base = F.lit(base_row["base"] if base_row else None).cast("string")
+    lookup = account_lookup(tenants)
+    cfg = parsed_configs(tenant_configs).select(F.col("bucket").alias("_cfg_bucket"), "glue_database")
+    tenant = tenant_of("bucket")
+    j = (df.withColumn("tenant", tenant)
+         .join(lookup, F.col("tenant") == lookup.acronym, "left")
+         .join(cfg, F.col("bucket") == F.col("_cfg_bucket"), "left"))
+    database = F.when(F.col("tenant").isNotNull(), F.concat(
+        F.coalesce(F.col("glue_database"), base), F.lit("_"), F.translate("tenant", "-_", ""), F.lit("_raw")))
+    return j.withColumns({"account_id": F.coalesce(F.col("lookup_account_id"), F.lit("")),
+                          "database": database}).drop("acronym", "lookup_account_id", "_cfg_bucket",
+                                                      "glue_database")
