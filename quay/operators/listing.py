@@ -166,7 +166,8 @@ def mixed_format_datasets(objects: DataFrame) -> DataFrame:
                .groupBy(*DATASET, "extension").agg(F.count(F.lit(1)).alias("n")))
     return (per_ext.groupBy(*DATASET).agg(
         F.sum("n").alias("files"), F.count(F.lit(1)).alias("kinds"),
-        F.array_sort(F.collect_list(F.concat_ws(":", "extension", F.col("n").cast("string")))).alias("extensions"))
+        F.transform(F.array_sort(F.collect_list(F.struct("extension", "n"))),
+                    lambda e: F.concat_ws(":", e["extension"], e["n"].cast("string"))).alias("extensions"))
         .filter(F.col("kinds") > 1).select(*DATASET, F.col("files").cast("bigint"), "extensions"))
 
 
