@@ -144,3 +144,14 @@ def approx_profile_columns(spark: SparkSession, root: str) -> DataFrame:
     """Rows, nulls, extremes and approximate distinct count of every listing column, in one pass."""
     from quay.operators.quality import profile_columns
     return profile_columns(read_table(spark, root, "landed_objects"), exact=False)
+
+
+def predict_handler_failure(spark: SparkSession, root: str) -> DataFrame:
+    """Failure probability per listed object and stage, from a model fitted on past handler runs.
+
+    The held-out area under the ROC curve is attached to every row as ``holdout_auc``.
+    """
+    from quay.operators.failure_model import fit_and_evaluate, score_objects, training_rows
+    objects = read_table(spark, root, "landed_objects")
+    model, auc = fit_and_evaluate(training_rows(read_table(spark, root, "handler_runs"), objects))
+    return score_objects(model, objects).withColumn("holdout_auc", F.lit(auc))
