@@ -222,18 +222,21 @@ def upload_bursts(objects: DataFrame, quiet_minutes: int = 30) -> DataFrame:
 
 
 def detect_landing_anomalies(objects: DataFrame, settings: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Robust z-scores (median and MAD) of each tenant's daily object counts."""
+    """Robust z-scores (median and MAD) of each tenant's daily object counts.
+
+    The calendar spans the whole listing; days without objects count 0. A
+    tenant's daily counts are bounded by the number of days in the span, so
+    exact medians are plain per-tenant percentiles.
+    """
     o = files_only(objects).join(settings.filter(F.col("tenant").isNotNull()).select("bucket", "tenant"), "bucket")
-    span = files_only(objects).agg(F.min(F.to_date("modified_at")).alias("lo"),
-                                   F.max(F.to_date("modified_at")).alias("hi"))
+    span = objects.agg(F.min(F.to_date("modified_at")).alias("lo"), F.max(F.to_date("modified_at")).alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     counts = o.groupBy("tenant", F.to_date("modified_at").alias("day")).agg(F.count(F.lit(1)).alias("objects"))
-    tenants = counts.select("tenant").distinct()
-    calendar = _tenant_days(tenants, days)
+    calendar = _tenant_days(counts.select("tenant").distinct(), days)
     daily = calendar.join(counts, ["tenant", "day"], "left").fillna(0, ["objects"])
-    m = exact_median(daily, ["tenant"], "objects", "median")
+    m = daily.groupBy("tenant").agg(F.percentile("objects", 0.5).alias("median"))
     dev = daily.join(m, "tenant").withColumn("absdev", F.abs(F.col("objects") - F.col("median")))
-    d = exact_median(dev, ["tenant"], "absdev", "mad")
+    d = dev.groupBy("tenant").agg(F.percentile("absdev", 0.5).alias("mad"))
     scored = dev.join(d, "tenant").withColumn("score", (F.col("objects") - F.col("median")) / (1.4826 * F.col("mad")))
     return scored.filter((F.col("mad") > 0) & (F.abs("score") > threshold)).select(
         "tenant", "day", F.col("objects").cast("bigint"), F.col("median").cast("double"),
