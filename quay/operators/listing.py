@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quay.functions import keys as K
-from quay.operators.stats import consecutive_gaps, exact_median
+from quay.operators.stats import consecutive_gaps, exact_median, null_safe_join, running_sum
 
 DATASET = ["bucket", "source", "domain"]
 ONE_MIB = 1048576
@@ -208,15 +208,22 @@ def dataset_freshness(objects: DataFrame) -> DataFrame:
 
 
 def upload_bursts(objects: DataFrame, quiet_minutes: int = 30) -> DataFrame:
-    """Split each dataset's landings into sessions separated by more than ``quiet_minutes``."""
-    o = data_objects(objects).select(*DATASET, "modified_at", "size")
-    w = Window.partitionBy(*DATASET).orderBy("modified_at")
-    prev = F.lag("modified_at").over(w)
-    starts = F.when(prev.isNull() | ((F.unix_micros("modified_at") - F.unix_micros(prev))
-                                     > F.lit(quiet_minutes * 60_000_000)), 1).otherwise(0)
-    o = o.withColumn("start", starts)
-    o = o.withColumn("burst_no", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    return o.groupBy(*DATASET, "burst_no").agg(
+    """Split each dataset's landings into sessions separated by more than ``quiet_minutes``.
+
+    A landing starts a burst when the gap to the previous landing of its
+    dataset exceeds the quiet period; burst numbers are running sums of those
+    starts. Both steps use the range-partitioned helpers, so a dataset holding
+    a large share of all objects is spread over many tasks.
+    """
+    o = data_objects(objects).select(*DATASET, "modified_at", "size",
+                                     F.concat_ws("/", "bucket", "key").alias("_id"))
+    ranked = running_sum(o, DATASET, ["modified_at", "_id"], F.lit(1).cast("bigint"), "_rank")
+    prev = ranked.select(*DATASET, (F.col("_rank") + 1).alias("_rank"), F.col("modified_at").alias("_prev"))
+    with_prev = null_safe_join(ranked, prev, [*DATASET, "_rank"], "left")
+    gap = F.unix_micros("modified_at") - F.unix_micros("_prev")
+    start = F.when(F.col("_prev").isNull() | (gap > F.lit(quiet_minutes * 60_000_000)), 1).otherwise(0)
+    numbered = running_sum(with_prev, DATASET, ["_rank"], start.cast("bigint"), "burst_no")
+    return numbered.groupBy(*DATASET, F.col("burst_no").cast("int").alias("burst_no")).agg(
         F.min("modified_at").alias("start_at"), F.max("modified_at").alias("end_at"),
         F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"))
 
