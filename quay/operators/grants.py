@@ -266,3 +266,36 @@ def principal_grants(grants: DataFrame, table_name: str, principal: str) -> list
                           & F.col("permission").isin(*READ_PERMISSIONS))
             .select("scope", "item").distinct().collect())
     return [r.asDict() for r in rows]
+
+
+def reference_errors(log: DataFrame, settings: DataFrame, catalog_tables: DataFrame,
+                     shared_columns: DataFrame) -> DataFrame:
+    """Statements naming tables or columns that do not exist, one row per problem.
+
+    A table is known when the catalog holds it in the file's database or it is
+    a shared table (``shared_columns``: table_name, column_name); its columns
+    are the union of both. Names compare lower-cased.
+    """
+    st = (log.filter(F.col("error").isNull() & F.col("verb").isin("GRANT", "REVOKE"))
+          .join(settings.select("bucket", "database"), "bucket", "left"))
+    catalog = catalog_columns(catalog_tables).select(
+        "database", F.lower("table_name").alias("table_name"), "column_name")
+    known_tables = (catalog.select("database", "table_name").distinct().withColumn("_db_table", F.lit(True)))
+    shared_tables = shared_columns.select("table_name").distinct().withColumn("_shared", F.lit(True))
+    checked = (st.join(known_tables, ["database", "table_name"], "left")
+               .join(shared_tables, "table_name", "left")
+               .withColumn("known", F.col("_db_table").isNotNull() | F.col("_shared").isNotNull()))
+    head = ["bucket", "key", "modified_at", "line_no", "line", "table_name"]
+    unknown_tables = checked.filter(~F.col("known")).select(
+        *head, F.lit("unknown_table").alias("problem"), F.lit(None).cast("string").alias("item"))
+    listed = (checked.filter(F.col("known") & (F.col("scope") == "column"))
+              .select(*head, "database", F.explode(F.array_distinct("columns")).alias("item")))
+    has = (catalog.select("database", "table_name", F.col("column_name").alias("item"))
+           .unionByName(listed.select("database", "table_name").distinct()
+                        .join(shared_columns.select("table_name", F.col("column_name").alias("item")), "table_name")
+                        .select("database", "table_name", "item"))
+           .distinct().withColumn("_has", F.lit(True)))
+    unknown_columns = (listed.join(has, ["database", "table_name", "item"], "left")
+                       .filter(F.col("_has").isNull())
+                       .select(*head, F.lit("unknown_column").alias("problem"), "item"))
+    return unknown_tables.unionByName(unknown_columns)

@@ -86,3 +86,19 @@ def governed_query(spark: SparkSession, root: str) -> DataFrame:
     return seen.groupBy("o_orderpriority").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("price").cast("decimal(18,2)").alias("total"))
+
+
+# The shared reference tables grant statements may name besides catalogued lake tables.
+SHARED_TABLES = ["customer", "orders", "lineitem", "part", "supplier", "nation", "region", "events"]
+
+
+def shared_table_columns(spark: SparkSession, root: str) -> DataFrame:
+    """(table_name, column_name) of the shared tables, from their schemas (a few dozen rows)."""
+    rows = [(t, c.lower()) for t in SHARED_TABLES for c in read_table(spark, root, t).columns]
+    return spark.createDataFrame(rows, "table_name string, column_name string")
+
+
+def grant_reference_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Grant and revoke statements naming unknown tables or columns."""
+    return G.reference_errors(statement_log(spark, root), bucket_settings(spark, root),
+                              read_table(spark, root, "catalog_tables"), shared_table_columns(spark, root))
