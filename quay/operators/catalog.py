@@ -149,3 +149,17 @@ def registration_lag(objects: DataFrame, settings: DataFrame, catalog_partitions
         F.max("lag_hours").alias("max_lag_hours"),
         F.count_if(F.col("registered_at").isNull()).alias("unregistered"))
         .filter(F.col("partitions") > 0))
+
+
+def discover_datasets(objects: DataFrame, settings: DataFrame, catalog_tables: DataFrame) -> DataFrame:
+    """Landed datasets per tenant database: files, partitions, and whether the catalog knows the table.
+
+    A new dataset needs its schema inferred and a table registered; a known
+    one only needs its unseen partitions added.
+    """
+    entries = listed_entries(objects, settings)
+    known = catalog_tables.select("database", "table_name").distinct().withColumn("_known", F.lit(True))
+    return (entries.groupBy("database", "table_name", "bucket", "source", "domain")
+            .agg(F.count(F.lit(1)).alias("files"), F.count_distinct("pv").alias("partitions"))
+            .join(known, ["database", "table_name"], "left")
+            .withColumn("is_new", F.col("_known").isNull()).drop("_known"))

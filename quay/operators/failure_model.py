@@ -66,10 +66,16 @@ def pipeline() -> Pipeline:
 
 
 def fit_and_evaluate(rows: DataFrame, seed: int = 7, holdout: float = 0.2) -> tuple[PipelineModel, float]:
-    """Fit on a random split and return the model with its held-out area under the ROC curve."""
+    """Fit on a random split and return the model with its held-out area under the ROC curve.
+
+    The training rows are persisted once: indexing, encoding, the solver's
+    iterations and the evaluation all read them.
+    """
+    rows = rows.persist()
     train, test = rows.randomSplit([1 - holdout, holdout], seed=seed)
     model = pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
+    rows.unpersist()
     return model, auc
 
 

@@ -299,3 +299,19 @@ def reference_errors(log: DataFrame, settings: DataFrame, catalog_tables: DataFr
                        .filter(F.col("_has").isNull())
                        .select(*head, F.lit("unknown_column").alias("problem"), "item"))
     return unknown_tables.unionByName(unknown_columns)
+
+
+def governed_sql(spark, grants: DataFrame, tables: dict, principal: str, sql: str) -> DataFrame:
+    """Run ``sql`` over the principal's view of ``tables`` (name to a loader taking a session).
+
+    The principal's grants on each table are read first (a short list each).
+    Each table is then loaded in a new session, masked, and registered there as
+    a temporary view, so the query sees only the cells the grants allow and
+    none of the caller's own views. A table without a read grant shows no rows.
+    """
+    allowed = {name: principal_grants(grants, name, principal) for name in tables}
+    session = spark.newSession()
+    for name, load in tables.items():
+        df = load(session)
+        CellPolicy(df, allowed[name]).masked(df, name).createOrReplaceTempView(name)
+    return session.sql(sql)

@@ -79,3 +79,31 @@ def profile_and_label(df: DataFrame) -> DataFrame:
     """Exact profile plus sensitive-data label for every column."""
     return profile_columns(df, exact=True).join(label_columns(df), "column_name").select(
         "column_name", "rows", "nulls", "distinct_values", "min_value", "max_value", "label")
+
+
+def validate_schema(df: DataFrame, rules: list[dict]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (valid, rejected) by expected columns.
+
+    Each rule names a column, its Spark ``type``, whether it is ``required`` and
+    an optional ``pattern`` its trimmed text must match. A missing required
+    value gives ``<column>:missing``; a present value failing the pattern or the
+    cast gives ``<column>:invalid``. Valid rows are cast to their types;
+    rejected rows keep their text and a sorted ``reasons`` list.
+    """
+    checks = []
+    for r in rules:
+        name = r["name"]
+        text = F.trim(F.col(name).cast("string")) if name in df.columns else F.lit(None).cast("string")
+        ok = text.try_cast(r["type"]).isNotNull()
+        if r.get("pattern"):
+            ok = ok & text.rlike(r["pattern"])
+        if r.get("required"):
+            checks.append(F.when(text.isNull(), F.lit(f"{name}:missing")))
+        checks.append(F.when(text.isNotNull() & ~ok, F.lit(f"{name}:invalid")))
+    checked = df.withColumn("reasons", F.array_sort(F.array_compact(F.array(*checks))))
+    typed = [F.trim(F.col(r["name"]).cast("string")).try_cast(r["type"]).alias(r["name"])
+             for r in rules if r["name"] in df.columns]
+    others = [c for c in df.columns if c not in {r["name"] for r in rules}]
+    valid = checked.filter(F.size("reasons") == 0).select(*others, *typed)
+    rejected = checked.filter(F.size("reasons") > 0)
+    return valid, rejected
