@@ -59,7 +59,10 @@ def directory_of(key: Column | str) -> Column:
 
 def partition_dirs(key: Column | str) -> Column:
     """Segments 3 to second-last: the directories between domain and file name."""
-    seg = segments(key)
+    return dirs_of_segments(segments(key))
+
+
+def dirs_of_segments(seg: Column) -> Column:
     return F.filter(seg, lambda s, i: (i >= 2) & (i < F.size(seg) - 1))
 
 
@@ -81,7 +84,10 @@ def partition_values_of(dirs: Column) -> Column:
 
 def has_dot_directory(key: Column | str) -> Column:
     """True when any directory segment (all but the last) starts with a dot."""
-    seg = segments(key)
+    return dot_directory_in(segments(key))
+
+
+def dot_directory_in(seg: Column) -> Column:
     return F.exists(F.filter(seg, lambda s, i: i < F.size(seg) - 1), lambda s: s.startswith("."))
 
 
