@@ -42,6 +42,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Compute calendar days, hours and windows in UTC, the landing zone's time."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for job state, from ``spark.checkpoint.dir``.
 

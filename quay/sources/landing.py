@@ -16,9 +16,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quay.session import use_utc
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from the Parquet folder ``root``."""
+    """Read table ``name`` from the Parquet folder ``root``.
+
+    Timestamps are UTC instants and every day, hour and window the jobs
+    derive is a UTC one, so the session computes in UTC.
+    """
+    use_utc(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
