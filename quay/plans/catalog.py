@@ -18,8 +18,8 @@ def catalog_landed_files(spark: SparkSession, root: str) -> DataFrame:
     and tables whose files are gone are dropped. The next state is written as
     ``tables`` and ``partitions`` beside the change log, for the next run.
     """
-    objects = classified_objects(spark, root)
-    settings = bucket_settings(spark, root)
+    objects = classified_objects(spark, root).persist()
+    settings = bucket_settings(spark, root).persist()
     tables = read_table(spark, root, "catalog_tables")
     partitions = read_table(spark, root, "catalog_partitions")
     out = fresh_dir(spark, "catalog")
@@ -29,6 +29,8 @@ def catalog_landed_files(spark: SparkSession, root: str) -> DataFrame:
                                                 F.current_timestamp())
     new_tables.write.parquet(f"{out}/tables")
     new_partitions.write.parquet(f"{out}/partitions")
+    objects.unpersist()
+    settings.unpersist()
     return changes
 
 
