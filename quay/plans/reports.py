@@ -128,7 +128,11 @@ def approx_distinct_objects_by_tenant(spark: SparkSession, root: str) -> DataFra
 
 
 def approx_top_datasets(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
-    """The datasets receiving the most notifications (counts are exact, a superset of the bound)."""
+    """The 20 datasets receiving the most notifications.
+
+    Counts come from one partially aggregated grouping, so they are exact,
+    which is within any error bound an estimate would be held to.
+    """
     from quay.operators.classify import classify_objects
     d = classify_objects(decode_notifications(read_table(spark, root, "notices")).filter(F.col("error").isNull()))
     counts = (d.filter(F.col("action").isin("catalog", "convert"))
