@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from quay.functions.keys import tenant_of
 
-SETTINGS_COLUMNS = ["bucket", "tenant", "account_id", "database", "replicate",
-                    "target_db", "target_schema", "error"]
-
-
 def _json_type(v, path: str):
     """Variant type name of the value at ``path`` (e.g. BOOLEAN, STRING, OBJECT<...>)."""
     return F.schema_of_variant(F.variant_get(v, path, "variant"))

@@ -150,3 +150,27 @@ def test_replication_copies_each_line_once(spark):
     assert rows[("iot/r/year=2024/month=01/a.json", 2)]["k_string"] == "5"
     assert rows[("iot/r/year=2024/month=02/b.json", 1)]["k_json"] == "[1,2]"
     assert "n" not in got.columns
+
+
+def test_schema_evolution_widens_and_keeps(spark):
+    from quay.operators.datasets import evolve_schema
+    inferred = spark.createDataFrame([
+        ("b-s3-x-raw", "erp", "sales-orders", 1, "ID", "bigint", False),
+        ("b-s3-x-raw", "erp", "sales-orders", 2, "amount", "double", False),
+        ("b-s3-x-raw", "erp", "sales-orders", 3, "note", "bigint", False),
+        ("b-s3-x-raw", "erp", "sales-orders", 4, "placed", "bigint", False),
+        ("b-s3-x-raw", "erp", "sales-orders", 5, "new_col", "timestamp", False),
+        ("b-s3-x-raw", "erp", "sales-orders", 6, "year", "string", True),
+    ], "bucket string, source string, domain string, position int, column_name string, data_type string, "
+       "is_partition boolean")
+    catalog = spark.createDataFrame([(
+        "lake_b_raw", "sales_orders",
+        '[{"name":"id","type":"bigint"},{"name":"amount","type":"bigint"},{"name":"note","type":"string"},'
+        '{"name":"placed","type":"timestamp"},{"name":"gone","type":"double"}]')],
+        "database string, table_name string, columns string")
+    settings_df = spark.createDataFrame([("b-s3-x-raw", "lake_b_raw")], "bucket string, database string")
+    got = {r["column_name"]: (r["old_type"], r["new_type"], r["change"])
+           for r in evolve_schema(inferred, catalog, settings_df).collect()}
+    assert got == {"id": ("bigint", "bigint", "kept"), "amount": ("bigint", "double", "widened"),
+                   "note": ("string", "string", "kept"), "placed": ("timestamp", "string", "widened"),
+                   "gone": ("double", "double", "absent"), "new_col": (None, "timestamp", "added")}

@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from quay.operators import grants as G
 from quay.operators.classify import classify_objects
 from quay.operators.quality import validate_schema
@@ -61,3 +59,35 @@ def test_validate_schema(spark):
         {"name": "amount", "type": "double", "required": False, "pattern": r"^-?\d+(\.\d+)?$"}])
     assert sorted(r["id"] for r in valid.collect()) == [1, 7]
     assert [r["reasons"] for r in rejected.collect()] == [["amount:invalid", "id:missing"]]
+
+
+def test_xml_and_json_readers_and_writers(spark):
+    from quay.sources.lake import read_xml_rows, write_json_lines
+    from quay.sources.xmldoc import xml_documents
+    folder = tempfile.mkdtemp(prefix="xml-")
+    path = os.path.join(folder, "orders.xml")
+    with open(path, "w") as f:
+        f.write('<orders><order id="1"><item>a</item></order><order id="2"><item>b</item></order></orders>')
+    rows = read_xml_rows(spark, path, "order").orderBy("id").collect()
+    assert [(r["id"], r["item"]) for r in rows] == [("1", "a"), ("2", "b")]
+    docs = spark.createDataFrame([("b", "k.xml", b"<a x='1'>t</a>"), ("b", "bad.xml", b"<a>")],
+                                 "bucket string, key string, content binary")
+    out = {r["key"]: r for r in xml_documents(docs).collect()}
+    assert out["k.xml"]["document"] == '{"a": {"x": "1", "text": "t"}}' and out["bad.xml"]["error"]
+    target = os.path.join(folder, "json")
+    write_json_lines(spark.createDataFrame([(1, None)], "a int, b string"), target)
+    assert spark.read.json(target).columns == ["a", "b"]
+
+
+def test_discover_datasets_marks_new_tables(spark, small):
+    from quay.operators.catalog import catalog_changes, discover_datasets
+    from quay.plans.routing import bucket_settings, classified_objects
+    from quay.sources.landing import read_table
+    objects, settings_df = classified_objects(spark, small), bucket_settings(spark, small)
+    tables = read_table(spark, small, "catalog_tables")
+    found = discover_datasets(objects, settings_df, tables)
+    new = {(r["database"], r["table_name"]) for r in found.filter("is_new").collect()}
+    added = {(r["database"], r["table_name"]) for r in catalog_changes(
+        objects, settings_df, tables, read_table(spark, small, "catalog_partitions"))
+        .filter("level = 'table' and status = 'added'").collect()}
+    assert new == added and new
