@@ -290,13 +290,13 @@ def reference_errors(log: DataFrame, settings: DataFrame, catalog_tables: DataFr
         *head, F.lit("unknown_table").alias("problem"), F.lit(None).cast("string").alias("item"))
     listed = (checked.filter(F.col("known") & (F.col("scope") == "column"))
               .select(*head, "database", F.explode(F.array_distinct("columns")).alias("item")))
-    has = (catalog.select("database", "table_name", F.col("column_name").alias("item"))
-           .unionByName(listed.select("database", "table_name").distinct()
-                        .join(shared_columns.select("table_name", F.col("column_name").alias("item")), "table_name")
-                        .select("database", "table_name", "item"))
-           .distinct().withColumn("_has", F.lit(True)))
-    unknown_columns = (listed.join(has, ["database", "table_name", "item"], "left")
-                       .filter(F.col("_has").isNull())
+    in_catalog = (catalog.select("database", "table_name", F.col("column_name").alias("item"))
+                  .distinct().withColumn("_in_catalog", F.lit(True)))
+    in_shared = (shared_columns.select("table_name", F.col("column_name").alias("item"))
+                 .distinct().withColumn("_in_shared", F.lit(True)))
+    unknown_columns = (listed.join(in_catalog, ["database", "table_name", "item"], "left")
+                       .join(in_shared, ["table_name", "item"], "left")
+                       .filter(F.col("_in_catalog").isNull() & F.col("_in_shared").isNull())
                        .select(*head, F.lit("unknown_column").alias("problem"), "item"))
     return unknown_tables.unionByName(unknown_columns)
 
