@@ -18,6 +18,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are sized at run time from measured bytes; a hot key
+    # (one bucket or dataset with a large share of rows) is split by skew join.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Python tasks decode whole files (workbooks, XML, CSV bodies); small Arrow
     # batches keep a batch of large files within task memory.
@@ -32,7 +35,12 @@ SESSION_DEFAULTS = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "quay", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` is the starting number of shuffle partitions;
+    adaptive execution coalesces them to about 128 MB each. On a cluster,
+    start from the largest shuffle's bytes divided by 128 MB.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in {**SESSION_DEFAULTS, **(extra or {})}.items():
