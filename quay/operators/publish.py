@@ -8,6 +8,8 @@ partitions are recovered from the folders, so readers prune by partition.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,6 +33,5 @@ def publish_table(df: DataFrame, path: str, table: str, partition_by: list[str])
 
 def table_name_for(spark: SparkSession, layer: str, name: str, path: str) -> str:
     """A catalog name for a published table, unique to its location."""
-    import hashlib
     suffix = hashlib.sha1(path.encode()).hexdigest()[:10]
     return f"{layer}_{name}_{suffix}"

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quay.operators import listing as L
 from quay.operators import operations as O
+from quay.operators.classify import classify_objects
+from quay.operators.failure_model import fit_and_evaluate, score_objects, training_rows
+from quay.operators.quality import profile_columns
 from quay.plans.routing import bucket_settings, classified_objects
 from quay.session import fresh_dir
 from quay.sources.landing import read_table
@@ -133,12 +136,10 @@ def approx_top_datasets(spark: SparkSession, root: str, top: int = 20) -> DataFr
     Counts come from one partially aggregated grouping, so they are exact,
     which is within any error bound an estimate would be held to.
     """
-    from quay.operators.classify import classify_objects
     d = classify_objects(decode_notifications(read_table(spark, root, "notices")).filter(F.col("error").isNull()))
     counts = (d.filter(F.col("action").isin("catalog", "convert"))
               .groupBy("bucket", "source", "domain").agg(F.count(F.lit(1)).alias("approx_records")))
     ranked = counts.orderBy(F.desc("approx_records"), "bucket", "source", "domain").limit(top)
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("approx_records"), "bucket", "source", "domain")
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "bucket", "source", "domain",
                          "approx_records")
@@ -146,7 +147,6 @@ def approx_top_datasets(spark: SparkSession, root: str, top: int = 20) -> DataFr
 
 def approx_profile_columns(spark: SparkSession, root: str) -> DataFrame:
     """Rows, nulls, extremes and approximate distinct count of every listing column, in one pass."""
-    from quay.operators.quality import profile_columns
     return profile_columns(read_table(spark, root, "landed_objects"), exact=False)
 
 
@@ -155,7 +155,6 @@ def predict_handler_failure(spark: SparkSession, root: str) -> DataFrame:
 
     The held-out area under the ROC curve is attached to every row as ``holdout_auc``.
     """
-    from quay.operators.failure_model import fit_and_evaluate, score_objects, training_rows
     objects = read_table(spark, root, "landed_objects")
     model, auc = fit_and_evaluate(training_rows(read_table(spark, root, "handler_runs"), objects))
     return score_objects(model, objects).withColumn("holdout_auc", F.lit(auc))

@@ -25,7 +25,7 @@ from quay.operators.catalog import purge_outcomes
 from quay.operators.classify import classify_objects
 from quay.operators.convert import convert_files
 from quay.operators.routing import route_records
-from quay.operators.settings import resolve_bucket_settings
+from quay.operators.settings import attach_settings, resolve_bucket_settings
 from quay.sources.notifications import decode_records
 from quay.streaming.common import write_batch
 from quay.streaming.routing import deduplicated_messages
@@ -83,6 +83,5 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
 
 def _route_keys(objects: DataFrame, settings_inputs) -> DataFrame:
     """Route (bucket, key) rows that did not come from a notification."""
-    from quay.operators.settings import attach_settings
     routed = attach_settings(classify_objects(objects), *settings_inputs)
     return routed.withColumn("error", F.lit(None).cast("string"))
