@@ -158,3 +158,9 @@ def predict_handler_failure(spark: SparkSession, root: str) -> DataFrame:
     objects = read_table(spark, root, "landed_objects")
     model, auc = fit_and_evaluate(training_rows(read_table(spark, root, "handler_runs"), objects))
     return score_objects(model, objects).withColumn("holdout_auc", F.lit(auc))
+
+
+def notification_listing_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Listed and announced objects whose announced etag or size differs from the listing."""
+    objects = read_table(spark, root, "landed_objects").select("bucket", "key", "etag", "size")
+    return O.notification_listing_mismatches(decode_notifications(read_table(spark, root, "notices")), objects)
