@@ -39,7 +39,7 @@ scoped AS (
                AS list_ok
     FROM shapes
 ),
-judged AS (
+validated AS (
     SELECT *, col_scope AND len(col_list) > 0 AS col_ok, row_scope AND last_to > 6 AS row_ok FROM scoped
 ),
 statements AS (
@@ -58,7 +58,7 @@ statements AS (
                 WHEN is_gr AND last_to IS NULL THEN 'missing TO'
                 WHEN col_scope OR row_scope THEN 'empty column list or predicate'
                 ELSE 'malformed statement' END AS error
-    FROM judged
+    FROM validated
 )
 ,
 grant_settings AS (
