@@ -103,3 +103,27 @@ def test_bucket_settings(spark):
     assert rows["new-s3-west-raw"]["account_id"] == "" and rows["new-s3-west-raw"]["replicate"] is False
     assert rows["plainbucket"]["tenant"] is None and rows["plainbucket"]["database"] is None
     assert rows["plainbucket"]["error"] is not None
+
+
+def test_partition_period_end(spark):
+    from quay.operators.listing import partition_period_end
+    keys = {
+        "s/d/year=2024/month=03/a.csv": "2024-04-01 00:00:00",
+        "s/d/year=2024/a.csv": "2025-01-01 00:00:00",
+        "s/d/year=2024/month=12/day=31/a.csv": "2025-01-01 00:00:00",
+        "s/d/year=2024/month=02/day=30/a.csv": None,
+        "s/d/year=24/a.csv": None,
+        "s/d/dt=2024-03-07/a.csv": "2024-03-08 00:00:00",
+        "s/d/dt=2024-3-7/a.csv": None,
+        "s/d/2024/03/07/a.csv": "2024-03-08 00:00:00",
+        "s/d/2024/3/07/a.csv": None,
+        "s/d/2024/02/a.csv": "2024-03-01 00:00:00",
+        "s/d/region=eu/year=2024/month=03/day=07/a.csv": "2024-03-08 00:00:00",
+        "s/d/k=/t=b=c/a.csv": None,
+        "s/d/price=1.5/a.csv": None,
+    }
+    df = classify_objects(spark.createDataFrame([("b", k) for k in keys], "bucket string, key string"))
+    got = {r["key"]: r["end"] for r in df.select(
+        "key", F.date_format(partition_period_end(F.col("partition_keys"), F.col("partition_values")),
+                             "yyyy-MM-dd HH:mm:ss").alias("end")).collect()}
+    assert got == keys
