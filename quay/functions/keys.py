@@ -34,14 +34,17 @@ def segments(key: Column | str) -> Column:
 
 
 def source_of(key: Column | str) -> Column:
+    """Segment 1 of the key."""
     return F.get(segments(key), 0)
 
 
 def domain_of(key: Column | str) -> Column:
+    """Segment 2 of the key, null when absent."""
     return F.get(segments(key), 1)
 
 
 def file_name_of(key: Column | str) -> Column:
+    """The last segment of the key ('' for a folder marker)."""
     return F.try_element_at(segments(key), F.lit(-1))
 
 
@@ -63,6 +66,7 @@ def partition_dirs(key: Column | str) -> Column:
 
 
 def dirs_of_segments(seg: Column) -> Column:
+    """Segments 3 to second-last of an already split key."""
     return F.filter(seg, lambda s, i: (i >= 2) & (i < F.size(seg) - 1))
 
 
@@ -88,10 +92,12 @@ def has_dot_directory(key: Column | str) -> Column:
 
 
 def dot_directory_in(seg: Column) -> Column:
+    """True when any directory segment of an already split key starts with a dot."""
     return F.exists(F.filter(seg, lambda s, i: i < F.size(seg) - 1), lambda s: s.startswith("."))
 
 
 def table_name_of(domain: Column) -> Column:
+    """Catalog table name of a domain: '-' replaced by '_'."""
     return F.replace(domain, F.lit("-"), F.lit("_"))
 
 

@@ -111,6 +111,7 @@ def _convert(batches, lake_root: str, kind: str):
 
 
 def conversion_inputs(file_bodies: DataFrame, converter: str) -> DataFrame:
+    """Files routed to ``converter`` with their output and archive keys."""
     c = classify_objects(file_bodies)
     if converter == "xml":
         c = c.filter(F.col("extension") == "xml")

@@ -49,6 +49,7 @@ def object_features(objects: DataFrame) -> DataFrame:
 
 
 def training_rows(handler_runs: DataFrame, objects: DataFrame) -> DataFrame:
+    """Distinct handler runs labelled failed or not, with the features of their object."""
     runs = handler_runs.dropDuplicates(["run_id"]).select(
         "bucket", "key", "stage", (F.col("status") != 200).cast("double").alias("label"))
     sizes = objects.groupBy("bucket", "key").agg(F.max("size").alias("size"))
@@ -57,6 +58,7 @@ def training_rows(handler_runs: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def pipeline() -> Pipeline:
+    """Indexing, one-hot encoding, assembly and logistic regression."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")

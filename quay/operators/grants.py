@@ -141,6 +141,7 @@ def list_grants(grants: DataFrame) -> DataFrame:
 
 
 def named_principals(log: DataFrame) -> DataFrame:
+    """Distinct principals named by statement lines without error."""
     return log.filter(F.col("error").isNull() & F.col("principal").isNotNull()).select("principal").distinct()
 
 
@@ -187,6 +188,7 @@ def table_access_matrix(catalog_tables: DataFrame, log: DataFrame, grants: DataF
 
 
 def catalog_columns(catalog_tables: DataFrame) -> DataFrame:
+    """(database, table_name, column_name, data_type) from the catalog's column lists."""
     cols = F.from_json("columns", "array<struct<name:string,type:string>>")
     return catalog_tables.select("database", "table_name", F.explode(cols).alias("c")).select(
         "database", "table_name", F.lower("c.name").alias("column_name"), F.col("c.type").alias("data_type"))

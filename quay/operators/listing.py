@@ -34,6 +34,7 @@ def whole_days(later: Column, earlier: Column) -> Column:
 
 
 def hours_between(later: Column, earlier: Column) -> Column:
+    """Fractional hours from ``earlier`` to ``later``."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(3_600_000_000.0)
 
 
@@ -43,6 +44,7 @@ def latest_modified(objects: DataFrame) -> Column:
 
 
 def tenant_storage_summary(objects: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per bucket: objects, bytes, datasets and files by routing action (folder markers left out)."""
     o = files_only(objects)
     action = F.col("action")
     per_bucket = o.groupBy("bucket").agg(
@@ -59,6 +61,7 @@ def tenant_storage_summary(objects: DataFrame, settings: DataFrame) -> DataFrame
 
 
 def dataset_volumes(objects: DataFrame) -> DataFrame:
+    """Bytes and files per dataset of catalogable or convertible objects."""
     return data_objects(objects).groupBy(*DATASET).agg(
         F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("files"))
 
@@ -114,6 +117,7 @@ def partition_period_end(keys: Column, values: Column) -> Column:
 
 
 def partition_lateness_report(objects: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """Per dataset: files whose partitions name a date, how many land over a day late, and the worst delay."""
     o = objects.filter(F.col("action") == "catalog").withColumn(
         "period_end", partition_period_end(F.col("partition_keys"), F.col("partition_values")))
     o = o.filter(F.col("period_end").isNotNull()).withColumn(
@@ -126,12 +130,14 @@ def partition_lateness_report(objects: DataFrame, late_hours: float = 24.0) -> D
 
 
 def hourly_landing_volume(objects: DataFrame, settings: DataFrame) -> DataFrame:
+    """Objects and bytes per tenant and UTC hour of landing."""
     o = files_only(objects).join(settings.select("bucket", "tenant"), "bucket", "left")
     return o.groupBy("tenant", F.date_trunc("hour", "modified_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("objects"), F.sum("size").alias("bytes"))
 
 
 def file_size_quantiles(objects: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Objects, bytes and approximate size percentiles per extension."""
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return files_only(objects).groupBy("extension").agg(
         F.count(F.lit(1)).alias("objects"), F.sum("size").alias("total_bytes"), q.alias("q")).select(
@@ -162,6 +168,7 @@ def key_naming_violations(objects: DataFrame) -> DataFrame:
 
 
 def mixed_format_datasets(objects: DataFrame) -> DataFrame:
+    """Datasets whose catalogable files have more than one extension, with counts per extension."""
     per_ext = (objects.filter(F.col("action") == "catalog")
                .groupBy(*DATASET, "extension").agg(F.count(F.lit(1)).alias("n")))
     return (per_ext.groupBy(*DATASET).agg(
@@ -172,6 +179,7 @@ def mixed_format_datasets(objects: DataFrame) -> DataFrame:
 
 
 def small_files_report(objects: DataFrame, min_files: int = 10, small: int = ONE_MIB) -> DataFrame:
+    """Directories of at least ``min_files`` catalogable files whose median size is below ``small``."""
     o = objects.filter(F.col("action") == "catalog").withColumn("directory", K.directory_of("key"))
     med = exact_median(o, ["bucket", "directory"], "size", "median_bytes")
     agg = o.groupBy("bucket", "directory").agg(
@@ -193,6 +201,7 @@ def conversion_backlog(objects: DataFrame) -> DataFrame:
 
 
 def dataset_freshness(objects: DataFrame) -> DataFrame:
+    """Per dataset: files, first and last landing, active days, days since last landing, median gap."""
     o = data_objects(objects)
     latest = latest_modified(objects)
     agg = o.groupBy(*DATASET).agg(
@@ -257,6 +266,7 @@ def _tenant_days(tenants: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def table_name_collisions(objects: DataFrame, settings: DataFrame) -> DataFrame:
+    """Catalog tables that more than one landed dataset would feed."""
     o = data_objects(objects).join(
         settings.filter(F.col("database").isNotNull()).select("bucket", "database"), "bucket")
     ds = o.select("database", "table_name", F.concat_ws("/", *DATASET).alias("ds")).distinct()

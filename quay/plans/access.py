@@ -14,10 +14,12 @@ GOVERNED_PRINCIPAL = "analyst"
 
 
 def statement_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every access-file line of the control files as a statement row."""
     return G.grant_log(read_table(spark, root, "control_files"))
 
 
 def grants_of(spark: SparkSession, root: str, log: DataFrame | None = None) -> DataFrame:
+    """Effective grants folded from the statement log."""
     log = statement_log(spark, root) if log is None else log
     return G.effective_grants(G.statement_tuples(log, bucket_settings(spark, root)))
 

@@ -20,6 +20,7 @@ from quay.sources.notifications import decode_records
 
 
 def settings_tables(spark: SparkSession, root: str):
+    """The tenant lookup, naming defaults and per-bucket settings tables."""
     return tuple(read_table(spark, root, n) for n in ("tenants", "naming_defaults", "tenant_configs"))
 
 

@@ -49,6 +49,7 @@ def _text_of(node) -> str:
 
 
 def first_sheet_path(z: zipfile.ZipFile) -> str:
+    """Zip path of the first sheet in workbook order."""
     wb = ET.fromstring(z.read("xl/workbook.xml"))
     sheet = next(s for s in wb.iter() if s.tag.endswith("}sheet") or s.tag == "sheet")
     rid = sheet.get(_REL_NS)

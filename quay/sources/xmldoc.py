@@ -32,6 +32,7 @@ _ARROW_SCHEMA = pa.schema([("bucket", pa.string()), ("key", pa.string()), ("docu
 
 
 def clean_name(name: str) -> str:
+    """Rewrite a known prefix (``xmlns:``, ``xsi:``, ``sdtc:``) with an underscore."""
     for old, new in PREFIX_RENAMES:
         if name.startswith(old):
             return new + name[len(old):]
@@ -76,6 +77,7 @@ def parse_tree(content: bytes) -> _Node:
 
 
 def to_value(node: _Node):
+    """JSON value of an element (see the module notes for the mapping)."""
     if not node.attrs and not node.children:
         text = "".join(node.texts)
         return text if text != "" else None
@@ -96,6 +98,7 @@ def to_value(node: _Node):
 
 
 def to_json_document(content: bytes) -> str:
+    """One XML document as JSON text keyed by its root element name."""
     root = parse_tree(content)
     return json.dumps({clean_name(root.name): to_value(root)}, ensure_ascii=False)
 

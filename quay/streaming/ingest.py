@@ -36,6 +36,7 @@ ARRIVAL_COLUMNS = ["bucket", "key", "action", "converter", "tenant", "account_id
 
 def start_ingest(spark: SparkSession, notices_stream: DataFrame, tables: dict[str, DataFrame],
                  out_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start the ingestion stream over ``notices_stream``; outputs go below ``out_dir``."""
     settings_inputs = (tables["tenants"], tables["naming_defaults"], tables["tenant_configs"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
