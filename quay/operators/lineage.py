@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quay.functions import keys as K
+from quay.session import shared_root
 
 MAX_ROUNDS = 100
 
@@ -33,6 +34,7 @@ def lineage_edges(nodes: DataFrame) -> DataFrame:
 
 def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, label) where label is the least node id of the node's component."""
+    shared_root(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     edges = edges.checkpoint()
     for _ in range(max_rounds):
