@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quay.session import shared_root
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     """Join on ``cols`` treating nulls as equal; keeps the left copy of the key columns."""
@@ -31,10 +33,17 @@ def running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str | Col
     Rows are range-partitioned on (group, order); a window per (partition,
     group) gives local sums, and the totals of earlier partitions of the same
     group are added from a table with one row per (partition, group).
+
+    The partitioned rows are checkpointed with their partition id before both
+    uses: range bounds come from sampling and adaptive execution may coalesce
+    partitions, so two evaluations could otherwise disagree on which rows share
+    a partition.
     """
+    shared_root(df.sparkSession)
     ranged = (df.withColumn("_val", value)
               .repartitionByRange(*group_cols, *order_cols)
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint())
     w = (Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local", F.sum("_val").over(w))
