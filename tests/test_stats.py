@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import statistics
 
-from quay.operators.stats import consecutive_gaps, exact_median, group_rank
+from pyspark.sql import functions as F
+
+from quay.operators.stats import consecutive_gaps, exact_median, group_rank, running_sum
 
 
 def rows_with_hot_group(n=3000, seed=3):
@@ -41,10 +44,21 @@ def test_group_rank_is_a_permutation(spark):
 
 
 def test_consecutive_gaps(spark):
-    import datetime as dt
     base = dt.datetime(2024, 1, 1)
     times = sorted({base + dt.timedelta(minutes=random.Random(i).randint(0, 10000)) for i in range(400)})
     df = spark.createDataFrame([("d", t) for t in times], "g string, t timestamp")
     gaps = sorted(r["gap_micros"] for r in consecutive_gaps(df, ["g"], "t").collect())
     expected = sorted(int((b - a).total_seconds() * 1_000_000) for a, b in zip(times, times[1:]))
     assert gaps == expected
+
+
+def test_running_sum_survives_nondeterministic_input_order(spark):
+    rows = [("hot" if i % 5 else "cold", i) for i in range(20000)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    shuffled = df.repartition(7).sortWithinPartitions(F.rand())
+    out = running_sum(shuffled, ["g"], ["v"], F.col("v"), "s").collect()
+    expected, totals = {}, {}
+    for g, v in sorted(rows, key=lambda r: r[1]):
+        totals[g] = totals.get(g, 0) + v
+        expected[(g, v)] = totals[g]
+    assert {(r["g"], r["v"]): r["s"] for r in out} == expected
