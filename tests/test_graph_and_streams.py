@@ -41,8 +41,8 @@ def test_lineage_groups_match_union_find(spark):
         k = f"s/d{rnd.randint(0, 5)}/f{i}.csv"
         objs.append((b, k, f"e{rnd.randint(0, 120)}", 10))
         if rnd.random() < 0.2:
-            objs.append((b, k.replace("/d", "/d", 1).split("/")[0] + "/" + k.split("/")[1] + "-gen-raw/"
-                         + k.split("/")[2], f"z{i}", 11))
+            source, domain, name = k.split("/")
+            objs.append((b, f"{source}/{domain}-gen-raw/{name}", f"z{i}", 11))
     objs.append(("b1", "s/d0/", "e1", 10))
     df = spark.createDataFrame(objs, "bucket string, key string, etag string, size bigint")
     got = {(r["bucket"], r["key"]): (r["group_id"], r["group_size"]) for r in lineage_groups(df).collect()}
@@ -82,7 +82,7 @@ def test_dead_letter_stream_restart_matches_batch(spark, tiny):
     assert sorted(streamed.select("bucket", "key", "stage", "dead_at").collect()) == sorted(
         batch.select("bucket", "key", "stage", "dead_at").collect())
     reported = {(r["bucket"], r["key"], r["stage"]) for r in dead_letters(runs).collect()}
-    assert {(r["bucket"], r["key"], r["stage"]) for r in streamed.collect()} <= reported | set()
+    assert {(r["bucket"], r["key"], r["stage"]) for r in streamed.collect()} <= reported
 
 
 def test_failure_model_beats_chance(spark, small):
@@ -100,3 +100,22 @@ def test_landing_counts_keep_late_records(spark):
                                   "bucket string, key string, first_event_at timestamp")
     rows = {(r["window_start"].hour, r["window_start"].minute): r["files"] for r in J.landing_counts(first).collect()}
     assert rows == {(9, 0): 1, (10, 15): 1}
+
+
+def test_failure_alert_stream_restart_matches_batch(spark, tiny):
+    runs = spark.read.parquet(os.path.join(tiny, "handler_runs.parquet"))
+    work = tempfile.mkdtemp(prefix="alert-stream-")
+    src, ckpt = f"{work}/src", f"{work}/_checkpoint"
+    for i, part in enumerate(runs.randomSplit([0.5, 0.5], seed=5)):
+        part.write.parquet(f"{src}/part{i}")
+        stream = spark.readStream.schema(runs.schema).option("recursiveFileLookup", "true").parquet(src)
+        run_to_end(J.start_failure_alerts(stream, work, ckpt))
+    log = read_batches(spark, f"{work}/objects", "stage string, window_start timestamp, window_end timestamp, "
+                                                 "bucket string, key string, failures bigint")
+    streamed = J.failure_alerts(log).collect()
+    failed = runs.dropDuplicates(["run_id"]).filter("status <> 200").withColumn("w", F.window("started_at", "15 minutes"))
+    batch = (failed.groupBy("stage", F.col("w.start").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("failures"), F.count_distinct("bucket", "key").alias("objects"))
+        .filter("failures >= 5").collect())
+    assert sorted((r["stage"], r["window_start"], r["failures"], r["objects"]) for r in streamed) == sorted(
+        (r["stage"], r["window_start"], r["failures"], r["objects"]) for r in batch)
