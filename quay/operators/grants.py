@@ -316,3 +316,16 @@ def governed_sql(spark, grants: DataFrame, tables: dict, principal: str, sql: st
         df = load(session)
         CellPolicy(df, allowed[name]).masked(df, name).createOrReplaceTempView(name)
     return session.sql(sql)
+
+
+def access_file_summary(log: DataFrame) -> DataFrame:
+    """Per written version of an access file: lines, statements by verb, rejected lines, tables and principals."""
+    verb = F.col("verb")
+    return log.groupBy("bucket", "key", "modified_at").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(verb == "GRANT").alias("grants"),
+        F.count_if(verb == "REVOKE").alias("revokes"),
+        F.count_if(verb == "LIST").alias("lists"),
+        F.count_if(F.col("error").isNotNull()).alias("errors"),
+        F.count_distinct("table_name").alias("tables"),
+        F.count_distinct("principal").alias("principals"))

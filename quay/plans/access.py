@@ -104,3 +104,8 @@ def grant_reference_errors(spark: SparkSession, root: str) -> DataFrame:
     """Grant and revoke statements naming unknown tables or columns."""
     return G.reference_errors(statement_log(spark, root), bucket_settings(spark, root),
                               read_table(spark, root, "catalog_tables"), shared_table_columns(spark, root))
+
+
+def access_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per access-file version: lines, grants, revokes, lists, rejected lines, tables and principals named."""
+    return G.access_file_summary(statement_log(spark, root))
