@@ -164,3 +164,8 @@ def notification_listing_mismatches(spark: SparkSession, root: str) -> DataFrame
     """Listed and announced objects whose announced etag or size differs from the listing."""
     objects = read_table(spark, root, "landed_objects").select("bucket", "key", "etag", "size")
     return O.notification_listing_mismatches(decode_notifications(read_table(spark, root, "notices")), objects)
+
+
+def retry_outcomes_by_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Per stage: first-try successes, recoveries after retries, objects that never succeeded."""
+    return O.retry_outcomes_by_stage(read_table(spark, root, "handler_runs"))
