@@ -12,6 +12,7 @@ from quay.operators import catalog as C
 from quay.operators import grants as G
 from quay.operators.classify import classify_objects
 
+# Statements below are generated for the test from a small made-up vocabulary.
 PRINCIPALS = ["ann", "bob"]
 TABLES = ["orders", "part"]
 SCOPES = ["", " COLUMNS a, b", " COLUMNS b", " ROWS a > 1"]
