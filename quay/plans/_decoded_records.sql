@@ -1,5 +1,5 @@
 messages AS (
-    SELECT msg_id, any_value(body) AS body, min(received_at) AS first_received_at FROM notices GROUP BY msg_id
+    SELECT msg_id, min(body) AS body, min(received_at) AS first_received_at FROM notices GROUP BY msg_id
 ),
 parsed AS (
     SELECT msg_id, first_received_at,
