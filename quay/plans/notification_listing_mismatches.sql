@@ -8,7 +8,7 @@ SELECT * REPLACE (timezone('UTC', last_event_at) AS last_event_at) FROM (
         FROM decoded WHERE error IS NULL GROUP BY bucket, key
     ),
     listed AS (
-        SELECT bucket, key, any_value(etag) AS listed_etag, any_value(size) AS listed_size
+        SELECT bucket, key, min(etag) AS listed_etag, min(size) AS listed_size
         FROM landed_objects GROUP BY bucket, key
     )
     SELECT l.bucket, l.key, l.listed_etag, l.listed_size, n.notified_etags, n.notified_sizes, n.last_event_at
