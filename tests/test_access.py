@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json as js
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quay.operators import grants as G
+from quay.streaming.jobs import governed_messages
 
 # A statement file made up for the test, with the usual faults: blank line, lower case,
 # missing spaces after commas, a LIST line and an unknown verb.
@@ -91,3 +93,22 @@ def test_unresolvable_predicate_is_false(spark):
     assert policy.masked(df, "t").count() == 0
     with pytest.raises(AnalysisException):
         df.select(F.expr("missing_col = 1")).schema
+
+
+def test_governed_messages_hold_only_visible_cells(spark):
+    # Events made up for the test; the grant shows two columns, and all columns where user_id = 7.
+    events = spark.createDataFrame([
+        (1, dt.datetime(2024, 1, 1, 0, 0, 1, 250000), 7, "click", 1.5),
+        (2, dt.datetime(2024, 1, 1, 0, 0, 2), 8, None, 2.0),
+        (3, dt.datetime(2024, 1, 1, 0, 0, 3), 9, "view", None),
+    ], "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double")
+    policy = G.CellPolicy(events, [{"scope": "column", "item": "event_id"},
+                                   {"scope": "column", "item": "event_type"},
+                                   {"scope": "row", "item": "user_id = 7"}])
+    got = {r["event_id"]: js.loads(r["message"]) for r in governed_messages(events, policy, "event_id").collect()}
+    assert got[1] == {"event_id": 1, "ts": "2024-01-01T00:00:01.250000", "user_id": 7, "event_type": "click",
+                      "value": 1.5}
+    assert got[2] == {"event_id": 2}
+    assert got[3] == {"event_id": 3, "event_type": "view"}
+    nothing = G.CellPolicy(events, [{"scope": "row", "item": "user_id = 1"}])
+    assert governed_messages(events, nothing, "event_id").count() == 0
