@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import io
 import json
@@ -16,6 +17,7 @@ from quay.operators.convert import convert_files
 from quay.operators.datasets import read_dataset
 from quay.operators.classify import classify_objects
 from quay.sources.jsonlines import field_census, field_kinds
+from quay.sources.landing import read_table
 from quay.sources.workbook import workbook_rows
 from quay.sources.xmldoc import to_json_document
 
@@ -174,3 +176,33 @@ def test_schema_evolution_widens_and_keeps(spark):
     assert got == {"id": ("bigint", "bigint", "kept"), "amount": ("bigint", "double", "widened"),
                    "note": ("string", "string", "kept"), "placed": ("timestamp", "string", "widened"),
                    "gone": ("double", "double", "absent"), "new_col": (None, "timestamp", "added")}
+
+
+def test_xml_conversion_round_trip_on_landed_files(spark, small):
+    bodies = read_table(spark, small, "file_bodies")
+    lake = tempfile.mkdtemp(prefix="lake-")
+    outcomes = convert_files(bodies, lake, "xml").collect()
+    originals = {(r["bucket"], r["key"]): bytes(r["content"]) for r in bodies.collect()}
+    assert outcomes and any(r["status"] == "converted" for r in outcomes)
+    for r in outcomes:
+        written = os.path.join(lake, r["bucket"], r["output_key"])
+        archived = os.path.join(lake, r["bucket"], r["archive_key"])
+        if r["status"] == "converted":
+            with open(written, encoding="utf-8") as f:
+                lines = f.read().splitlines()
+            assert len(lines) == 1 and json.loads(lines[0]) == json.loads(r["document"])
+            with open(archived, "rb") as f:
+                assert f.read() == originals[(r["bucket"], r["key"])]
+        else:
+            assert r["error"] and not os.path.exists(written) and not os.path.exists(archived)
+
+
+def test_workbook_conversion_round_trip_on_landed_files(spark, small):
+    lake = tempfile.mkdtemp(prefix="lake-")
+    outcomes = convert_files(read_table(spark, small, "file_bodies"), lake, "excel").collect()
+    converted = [r for r in outcomes if r["status"] == "converted"]
+    assert converted
+    for r in converted:
+        with open(os.path.join(lake, r["bucket"], r["output_key"]), encoding="utf-8", newline="") as f:
+            records = list(csv.reader(f, delimiter="|", quotechar='"'))
+        assert records[0] == r["columns"] and len(records) - 1 == r["rows"]
