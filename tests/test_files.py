@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from quay.operators import replicate as R
 from quay.operators.convert import convert_files
 from quay.operators.datasets import read_dataset
+from quay.plans.files import SENSOR_DATASET, read_replica, start_replication
 from quay.operators.classify import classify_objects
 from quay.sources.jsonlines import field_census, field_kinds
 from quay.sources.landing import read_table
 from quay.sources.workbook import workbook_rows
 from quay.sources.xmldoc import to_json_document
+from quay.streaming.common import run_to_end, stream_table
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -206,3 +208,25 @@ def test_workbook_conversion_round_trip_on_landed_files(spark, small):
         with open(os.path.join(lake, r["bucket"], r["output_key"]), encoding="utf-8", newline="") as f:
             records = list(csv.reader(f, delimiter="|", quotechar='"'))
         assert records[0] == r["columns"] and len(records) - 1 == r["rows"]
+
+
+def test_replication_of_landed_files_runs_twice_without_duplicates(spark, small):
+    bucket, prefix = SENSOR_DATASET
+    bodies = read_table(spark, small, "file_bodies").filter((F.col("bucket") == bucket) & F.col("key").startswith(prefix))
+    expected = set()
+    for r in bodies.collect():
+        for n, line in enumerate(bytes(r["content"]).decode("utf-8").split("\n"), start=1):
+            try:
+                if isinstance(json.loads(line.rstrip("\r")), dict):
+                    expected.add((r["key"], n))
+            except ValueError:
+                pass
+    work = tempfile.mkdtemp(prefix="replica-")
+    url = f"jdbc:derby:{work}/db;create=true"
+    for _ in range(2):
+        run_to_end(start_replication(spark, stream_table(spark, small, "file_bodies"), bucket, prefix, url,
+                                     "readings", f"{work}/quarantine", f"{work}/_checkpoint"))
+    rows = read_replica(spark, url, "readings").select("source_key", "line_no").collect()
+    assert len(rows) == len(expected) and {(r["source_key"], r["line_no"]) for r in rows} == expected
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    assert spark.read.jdbc(url, "readings", properties=props).count() == len(expected)
