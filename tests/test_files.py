@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import json
 import os
+import re
 import tempfile
 import zipfile
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from quay.operators import replicate as R
 from quay.operators.classify import classify_objects
 from quay.operators.convert import convert_files
-from quay.operators.datasets import read_dataset
+from quay.operators.datasets import csv_files, infer_schema, read_dataset
 from quay.plans.files import SENSOR_DATASET, read_replica, start_replication
 from quay.sources.jsonlines import field_census, field_kinds
 from quay.sources.landing import read_table
@@ -230,3 +231,52 @@ def test_replication_of_landed_files_runs_twice_without_duplicates(spark, small)
     assert len(rows) == len(expected) and {(r["source_key"], r["line_no"]) for r in rows} == expected
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     assert spark.read.jdbc(url, "readings", properties=props).count() == len(expected)
+
+
+def brute_force_schema(files):
+    """Column order and narrowest type per CSV dataset, computed in plain Python."""
+    out = {}
+    for bucket, key, modified_at, content in sorted(files, key=lambda f: (f[2], f[1])):
+        seg = key.split("/")
+        ds = (bucket, seg[0], seg[1])
+        text = content.decode("utf-8-sig")
+        records = [r for r in csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL) if r]
+        cols = out.setdefault(ds, {"order": [], "values": {}, "parts": []})
+        header = records[0] if records else []
+        for name in header:
+            if name not in cols["order"]:
+                cols["order"].append(name)
+        for rec in records[1:]:
+            for name, value in zip(header, rec):
+                if value is not None:
+                    cols["values"].setdefault(name, []).append(value.strip())
+        for i, d in enumerate(seg[2:-1]):
+            k = d.split("=", 1)[0] if "=" in d else f"partition_{i}"
+            if k not in cols["parts"]:
+                cols["parts"].append(k)
+    result = set()
+    for ds, cols in out.items():
+        for pos, name in enumerate(cols["order"], start=1):
+            vals = cols["values"].get(name, [])
+            if vals and all(re.fullmatch(r"[+-]?\d+", v) for v in vals):
+                t = "bigint"
+            elif vals and all(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", v) for v in vals):
+                t = "double"
+            elif vals and all(re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", v) for v in vals):
+                t = "timestamp"
+            else:
+                t = "string"
+            result.add((*ds, pos, name, t, False))
+        n = len(cols["order"])
+        for j, name in enumerate([p for p in cols["parts"] if p not in cols["order"]], start=1):
+            result.add((*ds, n + j, name, "string", True))
+    return result
+
+
+def test_inferred_schemas_match_brute_force(spark, small):
+    bodies = read_table(spark, small, "file_bodies")
+    files = [(r["bucket"], r["key"], r["modified_at"], bytes(r["content"]))
+             for r in csv_files(bodies).select("bucket", "key", "modified_at", "content").collect()]
+    got = {tuple(r) for r in infer_schema(bodies).select(
+        "bucket", "source", "domain", "position", "column_name", "data_type", "is_partition").collect()}
+    assert got == brute_force_schema(files)
