@@ -17,6 +17,7 @@ from quay.operators import replicate as R
 from quay.operators.classify import classify_objects
 from quay.operators.convert import convert_files
 from quay.operators.datasets import csv_files, infer_schema, read_dataset
+from quay.plans.datasets import validate_landed_records
 from quay.plans.files import SENSOR_DATASET, read_replica, start_replication
 from quay.sources.jsonlines import field_census, field_kinds
 from quay.sources.landing import read_table
@@ -280,3 +281,48 @@ def test_inferred_schemas_match_brute_force(spark, small):
     got = {tuple(r) for r in infer_schema(bodies).select(
         "bucket", "source", "domain", "position", "column_name", "data_type", "is_partition").collect()}
     assert got == brute_force_schema(files)
+
+
+def python_reasons(row: dict) -> list:
+    """The order-record rules, written independently in Python."""
+    def text(c):
+        v = row.get(c)
+        return None if v is None else v.strip()
+    reasons = []
+    for c in ("order_id", "customer_id", "amount"):
+        if text(c) is None:
+            reasons.append(f"{c}:missing")
+    if text("customer_id") is not None and not re.fullmatch(r"[+-]?\d+", text("customer_id")):
+        reasons.append("customer_id:invalid")
+    if text("amount") is not None and not re.fullmatch(r"[+-]?\d+(\.\d{1,2})?", text("amount")):
+        reasons.append("amount:invalid")
+    placed = text("placed_at")
+    if placed is not None:
+        try:
+            ok = bool(re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", placed)) and bool(
+                dt.datetime.strptime(placed, "%Y-%m-%d %H:%M:%S"))
+        except ValueError:
+            ok = False
+        if not ok:
+            reasons.append("placed_at:invalid")
+    discount = text("discount")
+    if discount is not None:
+        ok = bool(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", discount)) and 0 <= float(discount) <= 1
+        if not ok:
+            reasons.append("discount:invalid")
+    return sorted(reasons)
+
+
+def test_order_validation_matches_python_rules(spark, small):
+    bodies = read_table(spark, small, "file_bodies")
+    files = csv_files(bodies).filter("source = 'erp' and domain = 'sales-orders'").collect()
+    expected = {}
+    for f in files:
+        records = [r for r in csv.reader(io.StringIO(bytes(f["content"]).decode("utf-8-sig"), newline=""),
+                                         quoting=csv.QUOTE_NOTNULL) if r]
+        for n, rec in enumerate(records[1:], start=1):
+            expected[(f["bucket"], f["key"], n)] = python_reasons(dict(zip(records[0], rec)))
+    got = {(r["bucket"], r["source_key"], r["record_no"]): (r["valid"], r["reasons"])
+           for r in validate_landed_records(spark, small).collect()}
+    assert set(got) == set(expected)
+    assert all(got[k] == (not v, v) for k, v in expected.items())
