@@ -17,7 +17,7 @@ from quay.operators import replicate as R
 from quay.operators.classify import classify_objects
 from quay.operators.convert import convert_files
 from quay.operators.datasets import csv_files, infer_schema, read_dataset
-from quay.plans.datasets import validate_landed_records
+from quay.plans.datasets import profile_landed_dataset, read_landed_dataset, validate_landed_records
 from quay.plans.files import SENSOR_DATASET, read_replica, start_replication
 from quay.sources.jsonlines import field_census, field_kinds
 from quay.sources.landing import read_table
@@ -326,3 +326,33 @@ def test_order_validation_matches_python_rules(spark, small):
            for r in validate_landed_records(spark, small).collect()}
     assert set(got) == set(expected)
     assert all(got[k] == (not v, v) for k, v in expected.items())
+
+
+def test_contacts_read_and_profile_match_python(spark, small):
+    bodies = read_table(spark, small, "file_bodies")
+    files = (csv_files(bodies).filter("bucket = 'fin-eu-s3-west-raw' and source = 'crm' and domain = 'contacts'")
+             .collect())
+    names = ["contact_id", "full_name", "email", "phone", "country", "website", "last_ip", "score", "segment"]
+    expected = {}
+    for f in files:
+        records = [r for r in csv.reader(io.StringIO(bytes(f["content"]).decode("utf-8-sig"), newline=""),
+                                         quoting=csv.QUOTE_NOTNULL) if r]
+        for n, rec in enumerate(records[1:], start=1):
+            row = dict(zip(records[0], rec))
+            expected[(f["key"], n)] = tuple(row.get(c) for c in names)
+    got = {(r["source_key"], r["record_no"]): tuple(r[c] for c in names)
+           for r in read_landed_dataset(spark, small).collect()}
+    assert got == expected
+    profile = {r["column_name"]: r for r in profile_landed_dataset(spark, small).collect()}
+    email = re.compile(r"[^@\s]+@[^@\s]+\.[^@\s]+")
+    for i, c in enumerate(names):
+        values = [v[i] for v in expected.values()]
+        present = [v for v in values if v is not None]
+        p = profile[c]
+        assert (p["rows"], p["nulls"], p["distinct_values"]) == (len(values), len(values) - len(present),
+                                                                  len(set(present)))
+        assert (p["min_value"], p["max_value"]) == (min(present, key=lambda s: s.encode()),
+                                                    max(present, key=lambda s: s.encode()))
+        if c == "email":
+            share = sum(bool(email.fullmatch(v.strip())) for v in present) / len(present)
+            assert (p["label"] == "email") == (share >= 0.8)
