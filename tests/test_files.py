@@ -17,7 +17,8 @@ from quay.operators import replicate as R
 from quay.operators.classify import classify_objects
 from quay.operators.convert import convert_files
 from quay.operators.datasets import csv_files, infer_schema, read_dataset
-from quay.plans.datasets import profile_landed_dataset, read_landed_dataset, validate_landed_records
+from quay.plans.datasets import (profile_landed_dataset, read_landed_dataset, schema_drift_history,
+                                 validate_landed_records)
 from quay.plans.files import SENSOR_DATASET, read_replica, start_replication
 from quay.sources.jsonlines import field_census, field_kinds
 from quay.sources.landing import read_table
@@ -356,3 +357,33 @@ def test_contacts_read_and_profile_match_python(spark, small):
         if c == "email":
             share = sum(bool(email.fullmatch(v.strip())) for v in present) / len(present)
             assert (p["label"] == "email") == (share >= 0.8)
+
+
+def test_header_drift_matches_python(spark, small):
+    bodies = read_table(spark, small, "file_bodies")
+    files = csv_files(bodies).select("bucket", "source", "domain", "key", "modified_at", "content").collect()
+    by_ds = {}
+    for f in sorted(files, key=lambda f: (f["modified_at"], f["key"])):
+        first = next((r for r in csv.reader(io.StringIO(bytes(f["content"]).decode("utf-8-sig"), newline=""),
+                                            quoting=csv.QUOTE_NOTNULL) if r), [])
+        by_ds.setdefault((f["bucket"], f["source"], f["domain"]), []).append(
+            ([h.strip() if h is not None else None for h in first], f["modified_at"]))
+    expected = set()
+    for ds, seq in by_ds.items():
+        runs = []
+        for header, t in seq:
+            if runs and runs[-1][0] == header:
+                runs[-1][1].append(t)
+            else:
+                runs.append((header, [t]))
+        for v, (header, times) in enumerate(runs, start=1):
+            prev = runs[v - 2][0] if v > 1 else None
+            added = sorted(set(header) - set(prev)) if prev is not None else []
+            removed = sorted(set(prev) - set(header)) if prev is not None else []
+            reordered = prev is not None and not added and not removed and prev != header
+            expected.add((*ds, v, tuple(header), len(times), min(times), max(times), tuple(added), tuple(removed),
+                          reordered))
+    got = {(r["bucket"], r["source"], r["domain"], r["version"], tuple(r["header"]), r["files"], r["first_at"],
+            r["last_at"], tuple(r["added"]), tuple(r["removed"]), r["reordered"])
+           for r in schema_drift_history(spark, small).collect()}
+    assert got == expected
