@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json as js
 
+import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quay.operators import grants as G
+from quay.plans.access import governed_query, grants_of
 from quay.streaming.jobs import governed_messages
 
 # A statement file made up for the test, with the usual faults: blank line, lower case,
@@ -112,3 +114,31 @@ def test_governed_messages_hold_only_visible_cells(spark):
     assert got[3] == {"event_id": 3, "event_type": "view"}
     nothing = G.CellPolicy(events, [{"scope": "row", "item": "user_id = 1"}])
     assert governed_messages(events, nothing, "event_id").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_governed_query_matches_duckdb_with_inlined_grants(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    grants = G.principal_grants(grants_of(spark, folder), "orders", "analyst")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW orders AS SELECT * FROM read_parquet('{folder}/orders.parquet')")
+
+    def resolves(p):
+        try:
+            con.execute(f"SELECT count(*) FROM orders WHERE {p}")
+            return True
+        except duckdb.Error:
+            return False
+    preds = [g["item"] for g in grants if g["scope"] == "row" and resolves(g["item"])]
+    row_visible = " OR ".join(f"coalesce(({p}), false)" for p in preds) or "false"
+
+    def visible(column):
+        if any(g["scope"] == "table" or (g["scope"] == "column" and g["item"] == column) for g in grants):
+            return "true"
+        return f"({row_visible})"
+    sql = (f"SELECT o_orderpriority, count(*) AS orders, CAST(sum(CASE WHEN {visible('o_totalprice')} "
+           f"THEN CAST(o_totalprice AS DECIMAL(18,2)) END) AS DECIMAL(18,2)) AS total "
+           f"FROM orders WHERE {visible('o_orderpriority')} GROUP BY o_orderpriority")
+    expected = sorted((r[0], r[1], r[2]) for r in con.execute(sql).fetchall())
+    got = sorted((r["o_orderpriority"], r["orders"], r["total"]) for r in governed_query(spark, folder).collect())
+    assert got == expected
