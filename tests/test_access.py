@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quay.operators import grants as G
 from quay.plans.access import governed_query, grants_of
+from quay.plans.streams import publish_governed_stream
 from quay.streaming.jobs import governed_messages
 
 # A statement file made up for the test, with the usual faults: blank line, lower case,
@@ -142,3 +143,36 @@ def test_governed_query_matches_duckdb_with_inlined_grants(spark, data_dir, scal
     expected = sorted((r[0], r[1], r[2]) for r in con.execute(sql).fetchall())
     got = sorted((r["o_orderpriority"], r["orders"], r["total"]) for r in governed_query(spark, folder).collect())
     assert got == expected
+
+
+def test_governed_stream_matches_duckdb_with_inlined_grants(spark, small):
+    grants = G.principal_grants(grants_of(spark, small), "events", "analyst")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW events AS SELECT * FROM read_parquet('{small}/events.parquet')")
+
+    def resolves(p):
+        try:
+            con.execute(f"SELECT count(*) FROM events WHERE {p}")
+            return True
+        except duckdb.Error:
+            return False
+    preds = [g["item"] for g in grants if g["scope"] == "row" and resolves(g["item"])]
+    row_visible = " OR ".join(f"coalesce(({p}), false)" for p in preds) or "false"
+    columns = [c[0] for c in con.execute("DESCRIBE events").fetchall()]
+
+    def visible(column):
+        if any(g["scope"] == "table" or (g["scope"] == "column" and g["item"] == column) for g in grants):
+            return "true"
+        return f"({row_visible})"
+    flags = ", ".join(f"{visible(c)} AS v_{c}" for c in columns)
+    expected = []
+    for row in con.execute(f"SELECT *, {flags} FROM events").fetchall():
+        values, shown = row[:len(columns)], row[len(columns):]
+        cells = {c: (v.isoformat() if hasattr(v, "isoformat") else v)
+                 for c, v, s in zip(columns, values, shown) if s and v is not None}
+        if cells:
+            expected.append((values[0], cells))
+    got = [(r["event_id"], js.loads(r["message"])) for r in publish_governed_stream(spark, small).collect()]
+    def key(m):
+        return (m[0], sorted(m[1].items(), key=str))
+    assert sorted(got, key=key) == sorted(expected, key=key)
