@@ -173,6 +173,7 @@ def test_governed_stream_matches_duckdb_with_inlined_grants(spark, small):
         if cells:
             expected.append((values[0], cells))
     got = [(r["event_id"], js.loads(r["message"])) for r in publish_governed_stream(spark, small).collect()]
+
     def key(m):
         return (m[0], sorted(m[1].items(), key=str))
     assert sorted(got, key=key) == sorted(expected, key=key)
