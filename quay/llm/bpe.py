@@ -11,7 +11,7 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
 
 import pyarrow as pa
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Parts that a worker remembers before it starts afresh: bounds its memory, not the texts.
-MEMO_PARTS = 400_000
+MEMO_PARTS = 600_000
 #: Printable ASCII and Latin-1, where Python and the tokenizer agree on case and classes.
-PLAIN = re.compile(r"[!-~¡-ÿ]*")
+PLAIN = re.compile(r"[!-~¡-ÿ]*").fullmatch
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
 
@@ -53,11 +53,9 @@ class Splitter:
             text = self.library.normalizer.normalize_str(text)
         return [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
 
-    def quick_pieces(self, text: str) -> list[str]:
-        """The same; plain Latin text takes a shorter way."""
-        if self.pattern and PLAIN.fullmatch(text):
-            return [p.encode().decode("latin-1").translate(self.letters) for p in self.pattern.findall(text.lower())]
-        return self.pieces(text)
+    def spell(self, piece: str) -> str:
+        """A plain piece in the vocabulary's letters."""
+        return piece.encode().decode("latin-1").translate(self.letters)
 
     def parts(self, text: str | None) -> list[bytes]:
         """What is tokenized on its own: runs between ASCII white space, or the whole text."""
@@ -89,32 +87,75 @@ class Memo(dict):
         return value
 
 
-class MergeCounter:
-    """Counts the tokens of a text: its symbols minus the merges that the ranks allow."""
+class Tokens:
+    """Adds up what a piece is worth over a text: its number of tokens, or their ids."""
 
     def __init__(self, path: str):
         self.splitter = Splitter(path)
+        self.by_part = Memo(self._part)
+        self.by_piece = Memo(self.piece)
+        self.by_plain_piece = Memo(lambda piece: self.piece(self.splitter.spell(piece)))
+
+    def piece(self, piece: str) -> int | bytes:
+        raise NotImplementedError
+
+    def special(self, token: str) -> int | bytes:
+        raise NotImplementedError
+
+    def total(self, values: Iterable) -> int | bytes:
+        raise NotImplementedError
+
+    def of(self, text: str | None) -> int | bytes:
+        return self.total(map(self.by_part.__getitem__, self.splitter.parts(text)))
+
+    def _part(self, part: bytes) -> int | bytes:
+        text, cut = part.decode(), self.splitter.cut
+        if cut is None or not cut.search(text):
+            return self._between(text)
+        return self.total(self.special(t) if i % 2 else self._between(t) for i, t in enumerate(cut.split(text)))
+
+    def _between(self, text: str) -> int | bytes:
+        """Plain Latin text takes a shorter way to the same pieces."""
+        pattern = self.splitter.pattern
+        if pattern and PLAIN(text):
+            pieces = pattern.findall(text.lower())
+            return self.by_plain_piece[pieces[0]] if len(pieces) == 1 else self.total([self.by_plain_piece[p] for p in pieces])
+        return self.total([self.by_piece[p] for p in self.splitter.pieces(text)])
+
+
+class MergeCounter(Tokens):
+    """Counts the tokens of a text: its symbols minus the merges that the ranks allow."""
+
+    total = staticmethod(sum)
+
+    def __init__(self, path: str):
+        super().__init__(path)
         model = self.splitter.spec["model"]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
         self.suffix = model["end_of_word_suffix"] or ""
-        self.by_piece = Memo(self._piece)
-        self.by_part = Memo(self._part)
 
-    def count(self, text: str | None) -> int:
-        return sum(map(self.by_part.__getitem__, self.splitter.parts(text)))
+    def piece(self, piece: str) -> int:
+        return merged_length([*piece[:-1], piece[-1] + self.suffix], self.ranks)
 
-    def _part(self, part: bytes) -> int:
-        text = part.decode()
-        cut = self.splitter.cut
-        if cut is None or not cut.search(text):
-            return sum(map(self.by_piece.__getitem__, self.splitter.quick_pieces(text)))
-        between = cut.split(text)  # at odd places the special tokens themselves, one token each
-        return len(between) // 2 + sum(self.by_piece[p] for t in between[::2] if t for p in self.splitter.quick_pieces(t))
+    def special(self, token: str) -> int:
+        return 1
 
-    def _piece(self, piece: str) -> int:
-        symbols: list[str | None] = [*piece[:-1], piece[-1] + self.suffix]
-        return merged_length(symbols, self.ranks)
+
+class IdEncoder(Tokens):
+    """Token ids of a text as little-endian unsigned 32-bit numbers."""
+
+    total = staticmethod(b"".join)
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.tokenize = self.splitter.library.model.tokenize
+
+    def piece(self, piece: str) -> bytes:
+        return b"".join([t.id.to_bytes(4, "little") for t in self.tokenize(piece)])
+
+    def special(self, token: str) -> bytes:
+        return self.splitter.special[token].to_bytes(4, "little")
 
 
 def merged_length(symbols: list[str | None], ranks: dict[tuple[str, str], int]) -> int:
@@ -144,27 +185,6 @@ def merged_length(symbols: list[str | None], ranks: dict[tuple[str, str], int])
     return left
 
 
-class IdEncoder:
-    """Token ids of a text as little-endian unsigned 32-bit numbers."""
-
-    def __init__(self, path: str):
-        self.splitter = Splitter(path)
-        self.by_piece = Memo(self._piece)
-        self.by_part = Memo(self._part)
-
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.by_part.__getitem__, self.splitter.parts(text)))
-
-    def _part(self, part: bytes) -> bytes:
-        text, split = part.decode(), self.splitter
-        between = split.cut.split(text) if split.cut else [text]
-        return b"".join(split.special[t].to_bytes(4, "little") if i % 2 else b"".join(map(self.by_piece.__getitem__, split.quick_pieces(t)))
-                        for i, t in enumerate(between) if t)
-
-    def _piece(self, piece: str) -> bytes:
-        return b"".join(t.id.to_bytes(4, "little") for t in self.splitter.library.model.tokenize(piece))
-
-
 #: One of each per worker process and file: what they remember serves all of the worker's tasks.
 @cache
 def counter_for(path: str) -> MergeCounter:
@@ -179,7 +199,7 @@ def encoder_for(path: str) -> IdEncoder:
 def _count_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     counter = counter_for(path)
     for batch in batches:
-        counts = [counter.count(text.as_py()) for text in batch.column("text")]
+        counts = [counter.of(text.as_py()) for text in batch.column("text")]
         yield pa.record_batch([batch.column("id"), batch.column("n_bytes"), pa.array(counts, pa.int64())],
                               ["id", "n_bytes", "n_tokens"])
 

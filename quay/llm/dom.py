@@ -57,6 +57,9 @@ class Blocks(HTMLParser):
         self.run: list[str] = []
         self.silent: list[str] = []
         self.link_depth = self.link_chars = 0
+        last = html.rfind("<")
+        if last >= 0 and html[last + 1:last + 2].isalpha() and ">" not in html[last:]:
+            html = html[:last]  # a tag that the page's end cuts off is no text
         self.feed(html)
         self.close()
         self.flush()

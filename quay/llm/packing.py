@@ -68,7 +68,7 @@ def _pack_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int,
     for batch in batches:
         id_type = batch.column("id").type
         for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-            ids = encoder.encode(text.as_py()) + end
+            ids = encoder.of(text.as_py()) + end
             total = len(ids) // ID_BYTES
             for start in range(0, total, size):
                 piece = ids[start * ID_BYTES:(start + size) * ID_BYTES]
