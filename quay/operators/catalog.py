@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quay.functions import keys as K
-from quay.functions.text import numbered_lines
+from quay.functions.text import file_versions, numbered_lines
 
 CHANGE_COLUMNS = ["database", "table_name", "level", "partition_values", "status", "new_table", "files"]
 PURGE_COLUMNS = ["bucket", "key", "modified_at", "line_no", "line", "source", "dataset", "database",
                  "table_name", "outcome"]
-PURGE_ORDER = ["modified_at", "bucket", "key", "body", "line_no"]
+PURGE_ORDER = ["modified_at", "bucket", "key", "version", "line_no"]
 
 
 def partition_list(json_text) -> F.Column:
@@ -110,7 +110,7 @@ def cleanup_files(control_files: DataFrame) -> DataFrame:
 
 def purge_outcomes(control_files: DataFrame, catalog_tables: DataFrame, settings: DataFrame) -> DataFrame:
     """Every non-blank cleanup line with its outcome: dropped, absent or error."""
-    lines = numbered_lines(cleanup_files(control_files))
+    lines = numbered_lines(file_versions(cleanup_files(control_files)))
     parts = F.split(F.col("line"), "/", -1)
     valid = (F.size(parts) == 2) & (F.get(parts, 0) != "") & (F.get(parts, 1) != "")
     db = settings.select("bucket", "database")

@@ -4,8 +4,8 @@ Training rows are distinct handler runs labelled failed (status other than
 200), described only by what is known before a run: the stage, the object's
 extension, key shape (depth, partition style, spaces, non-ASCII, length),
 its size and its tenant. A Spark ML pipeline (string indexing, one-hot
-encoding, logistic regression) is fitted on a random split of the runs and
-scored on the held-out part; the fitted model then scores every listed
+encoding, logistic regression) is fitted on the runs of most objects and
+scored on those of the others; the fitted model then scores every listed
 object for the stages its routing action sends it to.
 """
 
@@ -38,7 +38,7 @@ def object_features(objects: DataFrame) -> DataFrame:
     return c.select(
         "bucket", "key", "action",
         F.coalesce(K.tenant_of("bucket"), F.lit("(none)")).alias("tenant"),
-        F.coalesce(F.nullif(F.col("extension"), F.lit("")), F.lit("(none)")).alias("extension"),
+        F.coalesce(F.when(F.col("file_name").contains("."), F.nullif(F.col("extension"), F.lit(""))), F.lit("(none)")).alias("extension"),
         style.alias("partition_style"),
         F.size(K.segments("key")).cast("double").alias("depth"),
         F.log1p(F.coalesce(F.col("size"), F.lit(0)).cast("double")).alias("log_size"),
@@ -68,13 +68,16 @@ def pipeline() -> Pipeline:
 
 
 def fit_and_evaluate(rows: DataFrame, seed: int = 7, holdout: float = 0.2) -> tuple[PipelineModel, float]:
-    """Fit on a random split and return the model with its held-out area under the ROC curve.
+    """Fit on a share of the objects and return the model with its area under the ROC curve on the others.
+
+    All attempts of one object fall on the same side.
 
     The training rows are persisted once: indexing, encoding, the solver's
     iterations and the evaluation all read them.
     """
     rows = rows.persist()
-    train, test = rows.randomSplit([1 - holdout, holdout], seed=seed)
+    held_out = F.pmod(F.xxhash64("bucket", "key", F.lit(seed)), F.lit(100)) < 100 * holdout
+    train, test = rows.filter(~held_out), rows.filter(held_out)
     model = pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
     rows.unpersist()

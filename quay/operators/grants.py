@@ -14,18 +14,20 @@ column masks and a row predicate, applied before any user query runs.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException, ParseException
+import re
+
+from pyspark.errors import AnalysisException, ArithmeticException, DateTimeException, NumberFormatException, ParseException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quay.functions import keys as K
-from quay.functions.text import numbered_lines
+from quay.functions.text import file_versions, numbered_lines
 
 STATEMENT_COLUMNS = ["bucket", "key", "modified_at", "line_no", "line", "verb", "permission", "table_name",
                      "scope", "columns", "predicate", "principal", "error"]
 GRANT_COLUMNS = ["database", "table_name", "principal", "permission", "scope", "item", "granted_at"]
 TUPLE = ["database", "table_name", "principal", "permission", "scope", "item"]
-WRITE_ORDER = ["modified_at", "bucket", "key", "body", "line_no"]
+WRITE_ORDER = ["modified_at", "bucket", "key", "version", "line_no"]
 
 # Permissions that allow reading a table's data.
 READ_PERMISSIONS = ["SELECT", "ALL"]
@@ -95,8 +97,8 @@ def parse_statements(lines: DataFrame) -> DataFrame:
 
 
 def grant_log(control_files: DataFrame) -> DataFrame:
-    """Every non-blank line of every access file as a statement row (with ``body`` kept for ordering)."""
-    return parse_statements(numbered_lines(access_files(control_files)))
+    """Every non-blank line of every access file version as a statement row; repeated file rows count once."""
+    return parse_statements(numbered_lines(file_versions(access_files(control_files))))
 
 
 def statement_tuples(log: DataFrame, settings: DataFrame) -> DataFrame:
@@ -216,14 +218,52 @@ def column_visibility_matrix(catalog_tables: DataFrame, log: DataFrame, grants:
 # Enforcement
 # ---------------------------------------------------------------------------
 
+# What a row predicate may hold besides the table's columns: literals, comparisons and these words. Only plain numbers divide.
+PREDICATE_WORDS = set("and or not in is null true false like between date timestamp".split())
+PREDICATE_FUNCTIONS = set("lower upper trim length abs coalesce substring year month day".split())
+PREDICATE_TOKEN = re.compile(r"""\s*(?:'[^'\\]*'|\d+(?:\.\d+)?\b|(?P<word>[A-Za-z_]\w*)(?P<call>\s*\()?|<=>|[<>!=]=|<>|[%/]\s*[1-9]\d*|[=<>+*(),-])""")
+
+
+def _is_plain(predicate: str, columns: list[str]) -> bool:
+    """Whether the text is a comparison of the row's own columns and literals, calling known functions only."""
+    at, names = 0, {c.lower() for c in columns}
+    while at < len(predicate.rstrip()):
+        token = PREDICATE_TOKEN.match(predicate, at)
+        if token is None:
+            return False
+        word = (token["word"] or "and").lower()
+        if word not in PREDICATE_WORDS | (PREDICATE_FUNCTIONS if token["call"] else names):
+            return False
+        at = token.end()
+    return True
+
+
+def _sample_row(df: DataFrame) -> DataFrame:
+    """One row of the table's types: a letter for text, 1 for numbers, today for dates."""
+    def value(kind: str) -> Column:
+        if kind == "string":
+            return F.lit("x")
+        if kind == "date" or kind.startswith("timestamp"):
+            return F.current_date().cast(kind)
+        is_number = kind in ("tinyint", "smallint", "int", "bigint", "float", "double", "boolean") or kind.startswith("decimal")
+        return F.lit(1 if is_number else None).cast(kind)
+    return df.sparkSession.range(1).select(*[value(kind).alias(name) for name, kind in df.dtypes])
+
+
 def _predicate_or_false(df: DataFrame, predicate: str) -> Column:
-    """The predicate as a column over ``df``; null or unresolvable predicates are false."""
+    """The predicate as a column over ``df``; false if it is null or cannot be evaluated on every row.
+
+    Tenants write predicates, so only plain comparisons are taken. One that
+    would compare text with numbers fails on a sample row and counts as false,
+    instead of failing the reader's whole query.
+    """
+    if not _is_plain(predicate, df.columns):
+        return F.lit(False)
     try:
-        e = F.expr(predicate)
-        df.select(e).schema
-    except (AnalysisException, ParseException):
+        _sample_row(df).filter(predicate).collect()
+    except (AnalysisException, ParseException, NumberFormatException, DateTimeException, ArithmeticException):
         return F.lit(False)
-    return F.coalesce(e.cast("boolean"), F.lit(False))
+    return F.coalesce(F.expr(predicate).cast("boolean"), F.lit(False))
 
 
 class CellPolicy:

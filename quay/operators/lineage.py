@@ -5,10 +5,8 @@ archived original of the other (same bucket, archive suffix on the domain).
 Families are the connected components of these links.
 
 Copies are not linked pairwise: each (etag, size) group is a star around its
-least member, so a group of n copies adds n edges, not n^2. Components are
-found by min-label propagation, one join and aggregation per round; each
-round's labels are checkpointed to the shared folder so the lineage stays
-short and a lost executor recomputes one round at most.
+least member, so a group of n copies adds n edges, not n^2. Long chains settle
+in a number of rounds that grows with the logarithm of their length.
 """
 
 from __future__ import annotations
@@ -17,10 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quay.functions import keys as K
-from quay.session import shared_root
-
-MAX_ROUNDS = 100
-
+from quay.operators.components import components
 
 def lineage_edges(nodes: DataFrame) -> DataFrame:
     """Undirected links (a, b) between node ids, as both directions."""
@@ -32,21 +27,9 @@ def lineage_edges(nodes: DataFrame) -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) where label is the least node id of the node's component."""
-    shared_root(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        offered = (edges.join(labels, edges.a == labels.node)
-                   .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("moved"))).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.filter(F.col("moved")).isEmpty():
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    return nodes.join(components(edges), "node", "left").select("node", F.coalesce("root", "node").alias("label"))
 
 
 def lineage_groups(objects: DataFrame) -> DataFrame:

@@ -279,3 +279,15 @@ def landing_summary(objects: DataFrame) -> DataFrame:
     """Daily files and bytes per dataset, by the UTC date objects landed."""
     return data_objects(objects).groupBy(F.to_date("modified_at").alias("landing_date"), *DATASET).agg(
         F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"))
+
+
+def partition_layouts(objects: DataFrame) -> DataFrame:
+    """Per dataset and sequence of partition keys: its files, their time span, and the dataset's number of sequences.
+
+    Counting the sequences works on one row per dataset and sequence, so a
+    dataset with most of the files is summed up before it meets in one place.
+    """
+    dataset = ["bucket", "source", "domain"]
+    rows = objects.filter(F.col("action").isin("catalog", "convert")).groupBy(*dataset, "partition_keys").agg(
+        F.count(F.lit(1)).alias("files"), F.min("modified_at").alias("first_at"), F.max("modified_at").alias("last_at"))
+    return rows.withColumn("layouts", F.count(F.lit(1)).over(Window.partitionBy(*dataset)))

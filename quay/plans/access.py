@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quay.functions.text import file_versions, version_changes
 from quay.operators import grants as G
+from quay.operators.catalog import cleanup_files
 from quay.plans.routing import control_settings as bucket_settings
 from quay.session import fresh_dir
 from quay.sources.landing import read_table
@@ -109,3 +111,23 @@ def grant_reference_errors(spark: SparkSession, root: str) -> DataFrame:
 def access_file_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per access-file version: lines, grants, revokes, lists, rejected lines, tables and principals named."""
     return G.access_file_summary(statement_log(spark, root))
+
+
+GOVERNED_SQL = """
+SELECT o.o_orderstatus, e.event_type, count(*) AS pairs, count(DISTINCT e.user_id) AS users
+FROM orders o JOIN events e ON o.o_custkey = e.user_id
+GROUP BY o.o_orderstatus, e.event_type
+"""
+
+
+def run_governed_sql(spark: SparkSession, root: str, principal: str = GOVERNED_PRINCIPAL, text: str = GOVERNED_SQL,
+                     tables: tuple[str, ...] = ("orders", "events")) -> DataFrame:
+    """Run SQL text over the shared tables as ``principal`` may see them; by default, orders and users per event type."""
+    loaders = {name: lambda session, name=name: read_table(session, root, name) for name in tables}
+    return G.governed_sql(spark, grants_of(spark, root), loaders, principal, text)
+
+
+def control_file_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Each access or cleanup file's versions in write order, with the lines that each one added and removed."""
+    files = read_table(spark, root, "control_files")
+    return version_changes(file_versions(G.access_files(files).unionByName(cleanup_files(files))))

@@ -169,3 +169,8 @@ def notification_listing_mismatches(spark: SparkSession, root: str) -> DataFrame
 def retry_outcomes_by_stage(spark: SparkSession, root: str) -> DataFrame:
     """Per stage: first-try successes, recoveries after retries, objects that never succeeded."""
     return O.retry_outcomes_by_stage(read_table(spark, root, "handler_runs"))
+
+
+def dataset_partition_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Partition key sequences that each dataset's files use, to find layouts that drifted."""
+    return L.partition_layouts(classified_objects(spark, root))

@@ -30,10 +30,8 @@ def bucket_settings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def control_settings(spark: SparkSession, root: str) -> DataFrame:
-    """Settings of every bucket holding control files (and of all listed buckets)."""
-    buckets = (read_table(spark, root, "landed_objects").select("bucket")
-               .union(read_table(spark, root, "control_files").select("bucket")))
-    return resolve(buckets, *settings_tables(spark, root))
+    """Settings of every bucket holding control files."""
+    return resolve(read_table(spark, root, "control_files").select("bucket"), *settings_tables(spark, root))
 
 
 def classified_objects(spark: SparkSession, root: str) -> DataFrame:

@@ -93,7 +93,12 @@ def to_value(node: _Node):
         obj[name] = values if len(values) > 1 else values[0]
     pieces = [t.strip() for t in node.texts if t.strip()]
     if pieces:
-        obj["text"] = " ".join(pieces)
+        text = " ".join(pieces)
+        if "text" in obj:  # a child or attribute of that name: its values come first
+            own = obj["text"]
+            obj["text"] = [*(own if isinstance(own, list) else [own]), text]
+        else:
+            obj["text"] = text
     return obj
 
 

@@ -3,7 +3,7 @@
 Per batch of new queue messages (each msg_id once):
 
 * decode and route every record (action, converter, tenant, database, table);
-* convert workbooks and XML documents found among the arrivals; each converted
+* convert the workbooks and XML documents routed to conversion; each converted
   output is itself an arrival, routed like any landed file;
 * register partitions of catalogable arrivals not yet registered;
 * fold access-control files that arrived into the statement log, and apply
@@ -27,11 +27,12 @@ from quay.operators.convert import convert_files
 from quay.operators.routing import route_records
 from quay.operators.settings import attach_settings, resolve_bucket_settings
 from quay.sources.notifications import decode_records
-from quay.streaming.common import write_batch
+from quay.streaming.common import read_batches, write_batch
 from quay.streaming.routing import deduplicated_messages
 
 ARRIVAL_COLUMNS = ["bucket", "key", "action", "converter", "tenant", "account_id", "database", "table_name",
                    "partition_keys", "partition_values", "error", "origin"]
+PARTITION = "database string, table_name string, partition_values array<string>"
 
 
 def start_ingest(spark: SparkSession, notices_stream: DataFrame, tables: dict[str, DataFrame],
@@ -43,7 +44,8 @@ def start_ingest(spark: SparkSession, notices_stream: DataFrame, tables: dict[st
         routed = route_records(decode_records(batch.select("msg_id", "body")), *settings_inputs)
         routed = routed.withColumn("origin", F.lit("notification")).persist()
         arrivals = routed.filter(F.col("error").isNull())
-        bodies = tables["file_bodies"].join(arrivals.select("bucket", "key").distinct(), ["bucket", "key"])
+        to_convert = arrivals.filter(F.col("action") == "convert").select("bucket", "key").distinct()
+        bodies = tables["file_bodies"].join(to_convert, ["bucket", "key"])
         converted = []
         for converter in ("excel", "xml"):
             outcomes = convert_files(bodies, f"{out_dir}/lake", converter)
@@ -61,6 +63,8 @@ def start_ingest(spark: SparkSession, notices_stream: DataFrame, tables: dict[st
                  .select("database", "table_name", "partition_values").dropDuplicates())
         known = tables["catalog_partitions"].select(
             "database", "table_name", F.from_json("partition_values", "array<string>").alias("partition_values"))
+        earlier = read_batches(spark, f"{out_dir}/registered_partitions", f"{PARTITION}, batch_id bigint")
+        known = known.unionByName(earlier.filter(F.col("batch_id") < batch_id).drop("batch_id"))
         write_batch(parts.join(known, ["database", "table_name", "partition_values"], "left_anti"),
                     f"{out_dir}/registered_partitions", batch_id)
 

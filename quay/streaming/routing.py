@@ -1,9 +1,9 @@
 """Route notifications continuously: decode, deduplicate, classify and resolve settings.
 
 The queue delivers at least once, so one message can arrive many times. Each
-msg_id is kept once with ``dropDuplicatesWithinWatermark`` on the message's
-send time; its state is dropped once the watermark passes the queue's retention
-period, after which no redelivery is possible. Routed records go to one table
+msg_id is kept once. All ids seen stay in the state store: files may arrive in
+any order, and a watermark would drop the messages of an older file that comes
+second. Routed records go to one table
 and undecodable ones to an outcomes table, both written idempotently per batch.
 """
 
@@ -15,13 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quay.operators.routing import route_records
 from quay.sources.notifications import decode_records
-from quay.streaming.common import QUEUE_RETENTION, write_batch
+from quay.streaming.common import write_batch
 
 
 def deduplicated_messages(notices_stream: DataFrame) -> DataFrame:
     """Each msg_id once, however often the queue delivers it."""
-    return (notices_stream.withWatermark("sent_at", QUEUE_RETENTION)
-            .dropDuplicatesWithinWatermark(["msg_id"]))
+    return notices_stream.dropDuplicates(["msg_id"])
 
 
 def start_routing(spark: SparkSession, notices_stream: DataFrame, tenants: DataFrame,
