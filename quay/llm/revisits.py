@@ -85,7 +85,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         meta.filter("kind = 'revisit' and (page is null or at is null)").select(*cols, F.lit(None).cast(records.schema["record_id"].dataType).alias("response_id")))
 
     responses = records.filter("kind = 'response'").dropDuplicates(["record_id"]).select(F.col("record_id").alias("response_id"), header_list(F.col("head")).alias("stored"), "body")
-    both = revisits.join(responses, "response_id", "left")
+    # revisits without a response stay out of the join, where their nulls would meet in one task
+    both = revisits.filter("response_id is not null").join(responses, "response_id").unionByName(
+        revisits.filter("response_id is null"), allowMissingColumns=True)
     tags = [F.regexp_replace(header(F.col(c), "etag"), "^W/", "") for c in ("fresh", "stored")]
     dates = [header(F.col(c), "last-modified") for c in ("fresh", "stored")]
     changed = F.coalesce(tags[0] != tags[1], dates[0] != dates[1], F.lit(False))
