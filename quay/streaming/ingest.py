@@ -6,7 +6,8 @@ Per batch of new queue messages (each msg_id once):
 * convert the workbooks and XML documents routed to conversion; each converted
   output is itself an arrival, routed like any landed file;
 * register partitions of catalogable arrivals not yet registered;
-* fold access-control files that arrived into the statement log, and apply
+* add access-control files that arrived to the statement log and write the grants
+  then in force to ``grants`` (the last batch holds the current ones), and apply
   cleanup files to the catalog's table list;
 * write every arrival, with its origin, to the ``arrivals`` table.
 
@@ -72,7 +73,11 @@ def start_ingest(spark: SparkSession, notices_stream: DataFrame, tables: dict[st
             arrivals.filter(F.col("action").isin("access", "purge")).select("bucket", "key").distinct(),
             ["bucket", "key"])
         settings = resolve_bucket_settings(controls.select("bucket"), *settings_inputs)
-        write_batch(G.grant_log(controls).select(*G.STATEMENT_COLUMNS), f"{out_dir}/grant_log", batch_id)
+        log = G.grant_log(controls).select(*G.STATEMENT_COLUMNS, "version")
+        write_batch(log, f"{out_dir}/grant_log", batch_id)
+        so_far = spark.read.schema(log.schema).parquet(f"{out_dir}/grant_log")
+        buckets = resolve_bucket_settings(so_far.select("bucket"), *settings_inputs)
+        write_batch(G.effective_grants(G.statement_tuples(so_far, buckets)), f"{out_dir}/grants", batch_id)
         write_batch(purge_outcomes(controls, tables["catalog_tables"], settings), f"{out_dir}/purges", batch_id)
         routed.unpersist()
 
