@@ -112,9 +112,21 @@ def covered(matches: list[dict]) -> int:
     return total
 
 
+def fuller_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``rows``, but for the last: a session may hand out only a few at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _search_batches(batches: Iterator[pa.RecordBatch], block: Broadcast, window: int) -> Iterator[pa.RecordBatch]:
     passages = Passages(block.value, window)
-    for batch in batches:
+    for batch in fuller_batches(batches):
         texts, matches = batch.column("text"), batch.column("matches").to_pylist()
         counts, shard, starts, size = [0] * len(matches), [], [], 0
         for row in range(len(matches) + 1):
