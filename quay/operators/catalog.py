@@ -31,6 +31,7 @@ def listed_entries(objects: DataFrame, settings: DataFrame) -> DataFrame:
     db = settings.filter(F.col("database").isNotNull()).select("bucket", "database")
     return (objects.filter(F.col("action") == "catalog").join(db, "bucket")
             .select("database", "table_name", "partition_values", "bucket", "key", "source", "domain",
+                    "modified_at", "extension", "partition_keys",
                     F.to_json("partition_values").alias("pv")))
 
 
@@ -48,7 +49,7 @@ def catalog_changes(objects: DataFrame, settings: DataFrame, catalog_tables: Dat
     """
     entries = listed_entries(objects, settings)
     reg_tables = catalog_tables.select("database", "table_name").distinct().withColumn("_reg", F.lit(True))
-    lt = entries.groupBy("database", "table_name").agg(F.count_distinct("key").alias("files"))
+    lt = entries.groupBy("database", "table_name").agg(F.count(F.lit(1)).alias("files"))
     t = (lt.withColumn("_listed", F.lit(True)).join(reg_tables, ["database", "table_name"], "full_outer")
          .select("database", "table_name", F.lit("table").alias("level"),
                  F.array().cast("array<string>").alias("partition_values"),
@@ -57,7 +58,7 @@ def catalog_changes(objects: DataFrame, settings: DataFrame, catalog_tables: Dat
                  F.coalesce("files", F.lit(0)).alias("files")))
     lp = (entries.filter(F.size("partition_values") > 0)
           .groupBy("database", "table_name", "pv").agg(
-              F.first("partition_values").alias("lvalues"), F.count_distinct("key").alias("files"))
+              F.first("partition_values").alias("lvalues"), F.count(F.lit(1)).alias("files"))
           .withColumn("_listed", F.lit(True)))
     rp = (catalog_partitions.select("database", "table_name", partition_list("partition_values").alias("rvalues"))
           .filter(F.size("rvalues") > 0).withColumn("pv", F.to_json("rvalues"))
@@ -74,19 +75,26 @@ def catalog_changes(objects: DataFrame, settings: DataFrame, catalog_tables: Dat
 
 def next_catalog(changes: DataFrame, objects: DataFrame, settings: DataFrame, catalog_tables: DataFrame,
                  catalog_partitions: DataFrame, run_time) -> tuple[DataFrame, DataFrame]:
-    """Catalog state after applying the changes: kept entries stay, added ones get a location."""
+    """Catalog state after applying the changes.
+
+    Kept entries stay. New tables take location, format and partition keys from
+    their files; their column list is empty until the files are read.
+    """
     entries = listed_entries(objects, settings)
     locations = entries.groupBy("database", "table_name").agg(
         F.min(F.concat(F.lit("s3://"), "bucket", F.lit("/"), "source", F.lit("/"), "domain", F.lit("/")))
         .alias("location"),
-    )
+        F.min_by(F.struct("extension", F.to_json("partition_keys").alias("keys")),
+                 F.struct("modified_at", "bucket", "key")).alias("first"))
     keep_t = changes.filter((F.col("level") == "table") & (F.col("status") != "dropped"))
     tables = (keep_t.select("database", "table_name")
               .join(catalog_tables.dropDuplicates(["database", "table_name"]), ["database", "table_name"], "left")
-              .join(locations.select("database", "table_name", F.col("location").alias("new_location")),
+              .join(locations.select("database", "table_name", F.col("location").alias("new_location"), "first"),
                     ["database", "table_name"], "left")
               .select("database", "table_name", F.coalesce("location", "new_location").alias("location"),
-                      "input_format", "partition_keys", "columns",
+                      F.coalesce("input_format", "first.extension").alias("input_format"),
+                      F.coalesce("partition_keys", "first.keys").alias("partition_keys"),
+                      F.coalesce("columns", F.lit("[]")).alias("columns"),
                       F.coalesce("registered_at", run_time).alias("registered_at")))
     part_loc = entries.filter(F.size("partition_values") > 0).groupBy("database", "table_name", "pv").agg(
         F.min(F.concat(F.lit("s3://"), "bucket", F.lit("/"), K.directory_of("key"), F.lit("/"))).alias("new_location"))

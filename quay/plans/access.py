@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quay.functions.text import file_versions, version_changes
 from quay.operators import grants as G
 from quay.operators.catalog import cleanup_files
+from quay.operators.classify import classify_objects
+from quay.operators.settings import resolve_bucket_settings
+from quay.operators.subscriptions import subscriber_messages
 from quay.plans.routing import control_settings as bucket_settings
+from quay.plans.routing import settings_tables
 from quay.session import fresh_dir
 from quay.sources.landing import read_table
+from quay.sources.notifications import decode_notifications
 
 GOVERNED_PRINCIPAL = "analyst"
 
@@ -131,3 +138,24 @@ def control_file_versions(spark: SparkSession, root: str) -> DataFrame:
     """Each access or cleanup file's versions in write order, with the lines that each one added and removed."""
     files = read_table(spark, root, "control_files")
     return version_changes(file_versions(G.access_files(files).unionByName(cleanup_files(files))))
+
+
+def notify_subscribers(spark: SparkSession, root: str, publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Tell each principal which landed files they could read when each file landed.
+
+    ``publish`` sends the messages (columns ``key``, the principal, and
+    ``value``, JSON text) to a topic or queue; without it they are written as files.
+    """
+    landed = classify_objects(decode_notifications(read_table(spark, root, "notices")))
+    landed = landed.filter(F.col("error").isNull() & F.col("event_time").isNotNull() & (F.col("action") == "catalog"))
+    settings = resolve_bucket_settings(landed, *settings_tables(spark, root)).select("bucket", "database")
+    tuples = G.statement_tuples(statement_log(spark, root), bucket_settings(spark, root))
+    out = fresh_dir(spark, "subscriber_messages")
+    subscriber_messages(landed.join(settings.filter(F.col("database").isNotNull()), "bucket"), tuples).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    messages = rows.select(F.col("principal").alias("key"), F.to_json(F.struct(*rows.columns)).alias("value"))
+    if publish:
+        publish(messages)
+    else:
+        messages.write.json(f"{out}/messages")
+    return rows

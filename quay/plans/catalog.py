@@ -6,38 +6,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quay.operators import catalog as C
-from quay.plans.routing import bucket_settings, classified_objects, control_settings
-from quay.session import fresh_dir
-from quay.sources.landing import read_table
+from quay.operators.datasets import csv_files
 from quay.operators.lineage import lineage_groups
 from quay.operators.listing import landing_summary
 from quay.operators.publish import publish_table, table_name_for
-from quay.sources.landing import distinct_objects
+from quay.operators.registry import landed_tables, unseen_partitions, with_registered
+from quay.operators.sales import SALES_KEY, daily_sales, latest_orders
+from quay.operators.settings import resolve_bucket_settings
+from quay.plans.datasets import ORDERS
+from quay.plans.routing import bucket_settings, classified_objects, control_settings, settings_tables
+from quay.session import fresh_dir
+from quay.sources.catalog_state import load_state, save_state
+from quay.sources.landing import distinct_objects, read_table
 
 
-def catalog_landed_files(spark: SparkSession, root: str) -> DataFrame:
+def catalog_landed_files(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Compare the full listing with the catalog, write the next catalog state, return the changes.
 
     New tables and partitions are registered with their locations; partitions
-    and tables whose files are gone are dropped. The next state is written as
-    ``tables`` and ``partitions`` beside the change log, for the next run.
+    and tables whose files are gone are dropped. With a ``state`` folder, the
+    run starts from the catalog that the last run left there.
     """
     objects = classified_objects(spark, root).persist()
     settings = bucket_settings(spark, root).persist()
-    tables = read_table(spark, root, "catalog_tables")
-    partitions = read_table(spark, root, "catalog_partitions")
-    out = fresh_dir(spark, "catalog")
-    C.catalog_changes(objects, settings, tables, partitions).write.parquet(f"{out}/changes")
-    changes = spark.read.parquet(f"{out}/changes")
+    state = state or fresh_dir(spark, "catalog")
+    tables, partitions = _catalog(spark, root, state)
+    changes_dir = fresh_dir(spark, "catalog_changes")
+    C.catalog_changes(objects, settings, tables, partitions).write.parquet(changes_dir)
+    changes = spark.read.parquet(changes_dir)
     new_tables, new_partitions = C.next_catalog(changes, objects, settings, tables, partitions,
                                                 F.current_timestamp())
-    new_tables.write.parquet(f"{out}/tables")
-    new_partitions.write.parquet(f"{out}/partitions")
+    save_state(new_tables, state, "tables")
+    save_state(new_partitions, state, "partitions")
     objects.unpersist()
     settings.unpersist()
     return changes
 
 
+def _catalog(spark: SparkSession, root: str, state: str) -> tuple[DataFrame, DataFrame]:
+    """Tables and partitions as the last run left them in ``state``, or as ``root`` holds them."""
+    return (load_state(spark, state, "tables", read_table(spark, root, "catalog_tables")),
+            load_state(spark, state, "partitions", read_table(spark, root, "catalog_partitions")))
+
+
+def register_landed_tables(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Register every landed CSV or JSON-lines dataset as a table, and keep registered ones current.
+
+    With a ``state`` folder, the run starts from the catalog that the last run
+    left there, so one without new files changes nothing.
+    """
+    bodies = read_table(spark, root, "file_bodies")
+    state = state or fresh_dir(spark, "catalog")
+    before, _ = _catalog(spark, root, state)
+    out = fresh_dir(spark, "landed_tables")
+    landed_tables(bodies, resolve_bucket_settings(bodies, *settings_tables(spark, root)), before).write.parquet(out)
+    tables = spark.read.parquet(out)
+    save_state(with_registered(tables, before, F.current_timestamp()), state, "tables")
+    return tables
+
+
+def add_table_partitions(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Register unseen partitions of catalogued tables with the table's own format and columns.
+
+    With a ``state`` folder, the run starts from the catalog that the last run
+    left there, so a second run adds nothing.
+    """
+    state = state or fresh_dir(spark, "catalog")
+    tables, known = _catalog(spark, root, state)
+    out = fresh_dir(spark, "added_partitions")
+    unseen_partitions(read_table(spark, root, "landed_objects"), tables, known).write.parquet(out)
+    found = spark.read.parquet(out)
+    added = found.filter("registered").withColumns({"partition_values": F.to_json("partition_values"),
+                                                    "registered_at": F.current_timestamp()})
+    save_state(known.unionByName(added.drop("registered"), allowMissingColumns=True), state, "partitions")
+    return found
+
+
 def purge_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Apply every cleanup file: drop registrations, keep files, record each line's outcome."""
     tables = read_table(spark, root, "catalog_tables")
@@ -61,11 +105,31 @@ def object_lineage_groups(spark: SparkSession, root: str) -> DataFrame:
     return lineage_groups(distinct_objects(read_table(spark, root, "landed_objects")))
 
 
-def publish_curated_table(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the daily landing summary to the distribution layer, partitioned by landing date."""
-    path = fresh_dir(spark, "distribution/landing_summary")
+def publish_curated_table(spark: SparkSession, root: str, layer: str | None = None) -> DataFrame:
+    """Publish the daily landing summary to the distribution layer, partitioned by landing date.
+
+    With a ``layer`` folder, the table lives there under one name, and a run
+    replaces only the dates in its result.
+    """
     summary = landing_summary(classified_objects(spark, root)).select(
         "bucket", "source", "domain", "files", "bytes", "landing_date")
-    published = publish_table(summary, path, table_name_for(spark, "dst", "landing_summary", path),
-                              ["landing_date"])
+    published = _publish(summary, layer or fresh_dir(spark, "distribution"), "landing_summary", "landing_date")
     return published.select("landing_date", "bucket", "source", "domain", "files", "bytes")
+
+
+def curate_daily_sales(spark: SparkSession, root: str, layer: str | None = None) -> DataFrame:
+    """Publish daily sales from landed orders to the curation layer, partitioned by day.
+
+    Only valid records count, each order once. With a ``layer`` folder, the
+    table lives there under one name, and a run replaces only the days in its result.
+    """
+    files = csv_files(read_table(spark, root, "file_bodies")).filter(
+        (F.col("source") == ORDERS[0]) & (F.col("domain") == ORDERS[1]))
+    sales = daily_sales(latest_orders(files))
+    published = _publish(sales, layer or fresh_dir(spark, "curation"), "daily_sales", "sales_date")
+    return published.select(*SALES_KEY, "orders", "customers", "amount")
+
+
+def _publish(df: DataFrame, layer: str, name: str, partition_key: str) -> DataFrame:
+    path = f"{layer}/{name}"
+    return publish_table(df, path, table_name_for(df.sparkSession, "lake", name, path), [partition_key])

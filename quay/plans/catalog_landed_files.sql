@@ -1,11 +1,11 @@
 WITH {{classified_objects}},
 entries AS (
-    SELECT s.database, c.table_name, c.partition_values, to_json(c.partition_values) AS pv, c.key
+    SELECT s.database, c.table_name, c.partition_values, to_json(c.partition_values) AS pv, bucket, c.key
     FROM classified c JOIN settings s USING (bucket)
     WHERE c.action = 'catalog' AND s.database IS NOT NULL
 ),
 registered_tables AS (SELECT DISTINCT database, table_name FROM catalog_tables),
-listed_tables AS (SELECT database, table_name, count(DISTINCT key) AS files FROM entries GROUP BY database, table_name),
+listed_tables AS (SELECT database, table_name, count(DISTINCT (bucket, key)) AS files FROM entries GROUP BY database, table_name),
 table_rows AS (
     SELECT coalesce(l.database, r.database) AS database, coalesce(l.table_name, r.table_name) AS table_name,
            'table' AS level, CAST([] AS VARCHAR[]) AS partition_values,
@@ -16,7 +16,7 @@ table_rows AS (
       ON l.database = r.database AND l.table_name = r.table_name
 ),
 listed_partitions AS (
-    SELECT database, table_name, pv, any_value(partition_values) AS vals, count(DISTINCT key) AS files
+    SELECT database, table_name, pv, any_value(partition_values) AS vals, count(DISTINCT (bucket, key)) AS files
     FROM entries WHERE len(partition_values) > 0 GROUP BY database, table_name, pv
 ),
 registered_partitions AS (

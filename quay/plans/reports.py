@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quay.operators import listing as L
@@ -12,6 +12,7 @@ from quay.operators.failure_model import fit_and_evaluate, score_objects, traini
 from quay.operators.quality import profile_columns
 from quay.plans.routing import bucket_settings, classified_objects
 from quay.session import fresh_dir
+from quay.operators.overwrites import overwrite_history, sightings
 from quay.sources.landing import read_table
 from quay.sources.notifications import decode_notifications, decoded_with_delivery
 
@@ -130,19 +131,19 @@ def approx_distinct_objects_by_tenant(spark: SparkSession, root: str) -> DataFra
         F.approx_count_distinct(F.struct("bucket", "key"), 0.01).alias("approx_objects"))
 
 
-def approx_top_datasets(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
-    """The 20 datasets receiving the most notifications.
+def approx_top_datasets(spark: SparkSession, root: str, top: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The datasets receiving the most notifications, estimated in one pass that tracks ``tracked`` datasets at most.
 
-    Counts come from one partially aggregated grouping, so they are exact,
-    which is within any error bound an estimate would be held to.
+    Counts are exact up to that many datasets; beyond it, they are off by less
+    than a thousandth of all records.
     """
     d = classify_objects(decode_notifications(read_table(spark, root, "notices")).filter(F.col("error").isNull()))
-    counts = (d.filter(F.col("action").isin("catalog", "convert"))
-              .groupBy("bucket", "source", "domain").agg(F.count(F.lit(1)).alias("approx_records")))
-    ranked = counts.orderBy(F.desc("approx_records"), "bucket", "source", "domain").limit(top)
-    w = Window.orderBy(F.desc("approx_records"), "bucket", "source", "domain")
-    return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "bucket", "source", "domain",
-                         "approx_records")
+    named = d.filter(F.col("action").isin("catalog", "convert")).select(
+        F.to_json(F.struct("bucket", "source", "domain")).alias("dataset"))
+    found = named.agg(F.expr(f"approx_top_k(dataset, {top}, {tracked})").alias("top")).select(F.posexplode("top").alias("pos", "t"))
+    dataset = F.from_json("t.item", "bucket string, source string, domain string")
+    return found.select((F.col("pos") + 1).alias("rank"), dataset.alias("d"), F.col("t.count").alias("approx_records")).select(
+        "rank", "d.*", "approx_records")
 
 
 def approx_profile_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -174,3 +175,9 @@ def retry_outcomes_by_stage(spark: SparkSession, root: str) -> DataFrame:
 def dataset_partition_layout(spark: SparkSession, root: str) -> DataFrame:
     """Partition key sequences that each dataset's files use, to find layouts that drifted."""
     return L.partition_layouts(classified_objects(spark, root))
+
+
+def listing_overwrite_history(spark: SparkSession, root: str) -> DataFrame:
+    """Successive contents of every object that was overwritten in place."""
+    notices = [read_table(spark, root, name) for name in ("notices", "version_notices")]
+    return overwrite_history(sightings(read_table(spark, root, "landed_objects"), notices))

@@ -6,9 +6,9 @@ result. Each document is therefore parsed with ``expat`` (names kept exactly
 as written, prefixes included) inside ``mapInArrow`` and emitted as JSON text.
 
 Mapping: the root name is the one key. An element with attributes or children
-becomes an object of its attributes and children, plus its non-empty trimmed
-direct text pieces, joined by a space, under ``text``; other elements become
-their text, or null when empty. Repeated children become arrays in document
+becomes an object of its attributes and children, plus its text, unless
+empty, under ``text``; other elements become their text, or null when empty. An
+element's text is its direct text pieces, joined and then trimmed. Repeated children become arrays in document
 order. Prefixes ``xmlns:``, ``xsi:`` and ``sdtc:`` become ``xmlns_``, ``xsi_``
 and ``sdtc_`` in names only; an attribute named like a child gets ``_attr``.
 """
@@ -20,6 +20,7 @@ import xml.parsers.expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Name prefixes rewritten in converted documents, old to new.
@@ -76,11 +77,15 @@ def parse_tree(content: bytes) -> _Node:
     return root[0]
 
 
+def own_text(node: _Node) -> str:
+    """The element's direct text pieces, joined and then trimmed."""
+    return "".join(node.texts).strip()
+
+
 def to_value(node: _Node):
     """JSON value of an element (see the module notes for the mapping)."""
     if not node.attrs and not node.children:
-        text = "".join(node.texts)
-        return text if text != "" else None
+        return own_text(node) or None
     obj: dict = {}
     child_names = {clean_name(c.name) for c in node.children}
     for k, v in node.attrs:
@@ -91,9 +96,8 @@ def to_value(node: _Node):
         grouped.setdefault(clean_name(c.name), []).append(to_value(c))
     for name, values in grouped.items():
         obj[name] = values if len(values) > 1 else values[0]
-    pieces = [t.strip() for t in node.texts if t.strip()]
-    if pieces:
-        text = " ".join(pieces)
+    text = own_text(node)
+    if text:
         if "text" in obj:  # a child or attribute of that name: its values come first
             own = obj["text"]
             obj["text"] = [*(own if isinstance(own, list) else [own]), text]
@@ -127,3 +131,51 @@ def _convert_batches(batches):
 def xml_documents(files: DataFrame) -> DataFrame:
     """(bucket, key, document JSON text, error) for each file (bucket, key, content)."""
     return files.select("bucket", "key", "content").mapInArrow(_convert_batches, DOC_SCHEMA)
+
+
+ITEM_SCHEMA = ("bucket string, key string, item_no int, document_type string, document_id string, sku string, "
+               "qty string, description string, currency string, total string, error string")
+_ITEM_ARROW = pa.schema([(name, pa.int32() if kind == "int" else pa.string())
+                         for name, kind in (column.split() for column in ITEM_SCHEMA.split(", "))])
+ITEM_ROWS_PER_BATCH = 10_000
+WHOLE_NUMBER = r"^[+-]?\d+$"
+MONEY = r"^[+-]?(\d+(\.\d{0,2})?|\.\d{1,2})$"
+
+
+def _document_items(content: bytes):
+    """Values of every ``item`` directly below the root, in document order, with the root's own."""
+    root = parse_tree(content)
+    total = next((c for c in root.children if c.name == "total"), None)
+    head = {"document_type": root.name, "document_id": dict(root.attrs).get("id"),
+            "currency": dict(total.attrs).get("currency") if total else None,
+            "total": own_text(total) if total else None}
+    items = [c for c in root.children if c.name == "item"]
+    for n, item in enumerate(items, start=1):
+        attrs = dict(item.attrs)
+        yield head | {"item_no": n, "sku": attrs.get("sku"), "qty": attrs.get("qty"), "description": own_text(item) or None}
+
+
+def _item_batches(batches):
+    for batch in batches:
+        rows = []
+        for file in batch.to_pylist():
+            where = {"bucket": file["bucket"], "key": file["key"]}
+            try:
+                for item in _document_items(file["content"] or b""):
+                    rows.append(where | item)
+                    if len(rows) == ITEM_ROWS_PER_BATCH:
+                        yield pa.RecordBatch.from_pylist(rows, schema=_ITEM_ARROW)
+                        rows = []
+            except xml.parsers.expat.ExpatError as exc:
+                rows.append(where | {"error": f"{type(exc).__name__}: {exc}"})
+        yield pa.RecordBatch.from_pylist(rows, schema=_ITEM_ARROW)
+
+
+def document_items(files: DataFrame) -> DataFrame:
+    """One typed row per item line of each document, or one with ``error`` for a malformed document."""
+    raw = files.select("bucket", "key", "content").mapInArrow(_item_batches, ITEM_SCHEMA)
+    quantity, total = F.trim("qty"), F.trim("total")
+    return raw.select(
+        "bucket", "key", "item_no", "document_type", "document_id", "sku",
+        F.when(quantity.rlike(WHOLE_NUMBER), quantity.try_cast("bigint")).alias("quantity"), "description", "currency",
+        F.when(total.rlike(MONEY), total.try_cast("decimal(18,2)")).alias("total"), "error")
