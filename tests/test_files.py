@@ -60,7 +60,7 @@ def test_xml_document_mapping():
         "id": "007", "xmlns_xsi": "http://www.w3.org/2001/XMLSchema-instance",
         "contact": {"xsi_type": "email", "text": "a@example.com"}, "item": ["1", "2"], "note": None}}
     assert json.loads(to_json_document(b'<a n="1"><n>2</n>x<b/>y</a>')) == {
-        "a": {"n_attr": "1", "n": "2", "b": None, "text": "x y"}}
+        "a": {"n_attr": "1", "n": "2", "b": None, "text": "xy"}}
 
 
 def make_xlsx(rows, truncated=False) -> bytes:

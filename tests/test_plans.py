@@ -43,6 +43,6 @@ def test_governed_query_reads_only_needed_columns(spark, small):
 
 
 def test_dataset_read_pushes_bucket_filter(spark, small):
-    text = plan_text(datasets.landed_dataset(spark, small, "fin-eu-s3-west-raw", "crm", "contacts"))
+    text = plan_text(datasets.read_landed_dataset(spark, small))
     assert "EqualTo(bucket,fin-eu-s3-west-raw)" in text
     assert "MapInArrow" in text
