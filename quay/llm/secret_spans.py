@@ -27,7 +27,7 @@ ASSIGNED = (b"passw", b"secret", b"token", b"apikey", b"api_key")
 #: Words that announce a credential.
 SENSITIVE = re.compile(rb"passw|secret|token|api[ _-]?key|credential|private[ _-]?key|access[ _-]?key|bearer|authorization")
 SENSITIVE_PARTS = (b"passw", b"secret", b"token", b"api", b"credential", b"key", b"bearer", b"authoriz")
-#: Characters after such a word in which strings are candidates, and those before a candidate that prime the compressor.
+#: Characters after such a word in which candidates start, whatever their length, and those before a candidate that prime the compressor.
 REACH, AROUND = 80, 400
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.-]{16,}")
 #: Marginal compressed bytes per character from which a candidate counts as random: 4.4 bits, over 16 characters or more.
@@ -74,9 +74,11 @@ def novel_spans(text: str, lowered: bytes, known: list[tuple[int, int, str]], no
     found = {}
     for word in SENSITIVE.finditer(lowered):
         at = len(lowered[:word.end()].decode("utf-8")) if len(lowered) != len(text) else word.end()
-        for m in CANDIDATE.finditer(text, at, at + REACH + 512):
+        for m in CANDIDATE.finditer(text, at):
             start, end = m.span()
-            if start > at + REACH or (start, end) in found or any(s < end and start < e for s, e, _ in known):
+            if start > at + REACH:
+                break
+            if (start, end) in found or any(s < end and start < e for s, e, _ in known):
                 continue
             found[start, end] = novelty.per_char(text[max(0, start - AROUND):start], m[0]) >= NOVELTY
     return [(start, end, NOVEL) for (start, end), is_random in found.items() if is_random]
