@@ -8,6 +8,7 @@ and prose cost few further bytes; random keys cost nearly their full entropy.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,9 +28,16 @@ ASSIGNED = (b"passw", b"secret", b"token", b"apikey", b"api_key")
 #: Words that announce a credential.
 SENSITIVE = re.compile(rb"passw|secret|token|api[ _-]?key|credential|private[ _-]?key|access[ _-]?key|bearer|authorization")
 SENSITIVE_PARTS = (b"passw", b"secret", b"token", b"api", b"credential", b"key", b"bearer", b"authoriz")
-#: Characters after such a word in which candidates start, whatever their length, and those before a candidate that prime the compressor.
+#: Most characters between such a word and a candidate on either side, and those before a candidate that prime the compressor.
 REACH, AROUND = 80, 400
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.-]{16,}")
+#: Least length of a candidate.
+LEAST = 16
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.-]{%d,}" % LEAST)
+ARMOR = re.compile(r"-----(BEGIN|END) (?:[A-Z0-9]+ ){0,3}PRIVATE KEY(?: BLOCK)?-----")
+BREAK = re.compile(r"[^\w\n\\]*[\n\\]\W*")
+#: Least width at which keys are wrapped, and the rest of a wrapped key: less than a candidate, alone on its line.
+WRAPPED = 60
+LAST_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_=-]{1,%d})[ \t]*(?=\r?\n|\Z)" % (LEAST - 1))
 #: Marginal compressed bytes per character from which a candidate counts as random: 4.4 bits, over 16 characters or more.
 NOVELTY = 0.55
 
@@ -67,21 +75,81 @@ def form_spans(text: str, lowered: bytes) -> list[tuple[int, int, str]]:
     return found
 
 
+def context_words(lowered: bytes) -> list[tuple[int, int]]:
+    """Places of the words that announce a credential, in code points."""
+    words, at, chars = [], 0, 0
+    for word in SENSITIVE.finditer(lowered):
+        start = chars + len(lowered[at:word.start()].decode("utf-8"))
+        at, chars = word.end(), start + len(word[0])
+        words.append((start, chars))
+    return words
+
+
+def armored_keys(text: str) -> list[tuple[int, int]]:
+    """What stands between the BEGIN and END lines of private keys."""
+    marks = list(ARMOR.finditer(text))
+    return [(a.end(), b.start()) for a, b in zip(marks, marks[1:]) if a[1] == "BEGIN" and b[1] == "END" and a.end() < b.start()]
+
+
+def parts_of_run(start: int, end: int, inside: list[tuple[int, int]], announced: bool) -> list[tuple[int, int]]:
+    """Candidates in a run of characters: the whole if announced from outside, and what context words inside it leave."""
+    parts = {(start, end)} if announced else set()
+    if inside:
+        edges = [start, *(min(max(at, start), end) for word in inside for at in word), end]
+        parts |= {*zip(edges[::2], edges[1::2]), (edges[2], end)}
+    return sorted(p for p in parts if p[1] - p[0] >= LEAST)
+
+
+def on_next_line(text: str, end: int, start: int) -> bool:
+    """Whether only a line break, written out or escaped, and marks such as quotes or indentation lie between two runs."""
+    return start - end <= REACH and BREAK.fullmatch(text[end:start]) is not None
+
+
 def novel_spans(text: str, lowered: bytes, known: list[tuple[int, int, str]], novelty: Novelty) -> list[tuple[int, int, str]]:
-    """Further strings in a sensitive context that the compressor finds random, outside the known spans."""
+    """Further strings in a sensitive context that the compressor finds random, unless a known span holds their end.
+
+    The context reaches to both sides of a word, and from a random string to
+    the strings on the lines before and after it, as keys fill many lines.
+    """
     if not any(w in lowered for w in SENSITIVE_PARTS):
         return []
-    found = {}
-    for word in SENSITIVE.finditer(lowered):
-        at = len(lowered[:word.end()].decode("utf-8")) if len(lowered) != len(text) else word.end()
-        for m in CANDIDATE.finditer(text, at):
-            start, end = m.span()
-            if start > at + REACH:
-                break
-            if (start, end) in found or any(s < end and start < e for s, e, _ in known):
-                continue
-            found[start, end] = novelty.per_char(text[max(0, start - AROUND):start], m[0]) >= NOVELTY
-    return [(start, end, NOVEL) for (start, end), is_random in found.items() if is_random]
+    words = context_words(lowered)
+    if not words:
+        return []
+
+    def is_random(start: int, end: int) -> bool:
+        return novelty.per_char(text[max(0, start - AROUND):start], text[start:end]) >= NOVELTY
+
+    found = {(start, end) for start, end in armored_keys(text) if is_random(start, end)}
+    taken = [(s, e) for s, e, _ in known] + list(found)
+    runs = [m.span() for m in CANDIDATE.finditer(text)]
+    starts, ends = [s for s, _ in words], [e for _, e in words]
+    near = []
+    for start, end in runs:
+        i, j = bisect_right(ends, start), bisect_left(starts, end)
+        near.append((words[i:j], i > 0 and start - ends[i - 1] <= REACH or j < len(words) and starts[j] - end <= REACH))
+
+    waiting = [(i, announced) for i, (inside, announced) in enumerate(near) if inside or announced]
+    seen = {i for i, _ in waiting}
+    while waiting:
+        i, announced = waiting.pop()
+        random = [p for p in parts_of_run(*runs[i], near[i][0], announced) if is_random(*p)]
+        found |= {(start, end) for start, end in random if not any(s < end <= e for s, e in taken)}
+        for k in (i - 1, i + 1) if random else ():
+            if 0 <= k < len(runs) and k not in seen and on_next_line(text, runs[min(i, k)][1], runs[max(i, k)][0]):
+                seen.add(k)
+                waiting.append((k, True))
+    return [(start, end, NOVEL) for start, end in found | last_lines(text, found)]
+
+
+def last_lines(text: str, found: set[tuple[int, int]]) -> set[tuple[int, int]]:
+    """The short last lines of wrapped keys, which are too short to be measured."""
+    lasts = set()
+    for start, end in found:
+        last = LAST_LINE.match(text, end) if end - start >= WRAPPED else None
+        if last:
+            lasts.add(last.span(1))
+    return lasts
 
 
 def secret_spans(text: str | None, novelty: Novelty) -> list[tuple[int, int, str]]:
