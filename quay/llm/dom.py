@@ -10,13 +10,17 @@ import numpy as np
 
 #: Elements without an end tag, elements whose content is never prose, and elements that run on inside a line.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("head script style noscript template svg math iframe object canvas video audio select textarea button datalist map title".split())
+SILENT = frozenset("script style noscript template svg math iframe object canvas video audio select textarea button datalist map title".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rt rp s samp small span
 strike strong sub sup time tt u var""".split())
+#: Silent elements that hold no elements, those whose content cannot end what is open around them, and those that a slash can close.
+RAW = frozenset("script style noscript iframe textarea title".split())
+CLOSED = frozenset("template object".split())
+FOREIGN = frozenset("svg math".split())
 #: A start tag ends an open element of these kinds, up to the nearest container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
-        "tbody": {"thead", "tbody", "tr", "td", "th"}, "tfoot": {"thead", "tbody", "tr", "td", "th"}}
-CONTAINERS = frozenset("ul ol dl table".split())
+        "option": {"option"}, "optgroup": {"option", "optgroup"}, "tbody": {"thead", "tbody", "tr", "td", "th"}, "tfoot": {"thead", "tbody", "tr", "td", "th"}}
+CONTAINERS = frozenset("ul ol dl table".split()) | SILENT
 
 TAG_GROUPS = ["#text", "nav", "header", "footer", "aside", "form fieldset dialog", "article main", "h1 h2 h3 h4 h5 h6",
               "p blockquote pre figure figcaption", "ul ol li dl dt dd menu", "table thead tbody tfoot tr td th", "div section center body"]
@@ -55,7 +59,7 @@ class Blocks(HTMLParser):
         self.parent, self.group, self.bits, self.texts, self.linked = [-1], [TAG_GROUP["body"]], [0], [""], [0]
         self.open: list[tuple[str, int]] = [("body", 0)]  # open elements and the block each belongs to
         self.run: list[str] = []
-        self.silent: list[str] = []
+        self.hidden = 0  # place in ``open`` of the outermost element whose text does not count, if any
         self.link_depth = self.link_chars = 0
         last = html.rfind("<")
         if last >= 0 and html[last + 1:last + 2].isalpha() and ">" not in html[last:]:
@@ -77,29 +81,24 @@ class Blocks(HTMLParser):
         return len(self.parent) - 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.silent:
-            if tag == self.silent[-1]:
-                self.silent.append(tag)
-            return
-        if tag == "body" and self.open[0][0] == "body" or tag == "html":
-            return
+        if self.open[-1][0] in RAW or tag in ("html", "head", "body"):
+            return  # what may stand in a head is void or silent, so that a head needs no end
         if tag in VOID:
-            if tag == "hr":
+            if tag == "hr" and not self.hidden:
                 self.flush()
-            elif tag == "br":
+            elif tag == "br" and not self.hidden:
                 self.run.append(" ")
             return
-        if tag in SILENT or any(k == "hidden" or k == "style" and v and HIDES.search(v) for k, v in attrs):
-            if tag not in INLINE and tag not in SILENT:
+        if tag not in INLINE and tag not in SILENT:
+            self.end_open(tag)
+            if not self.hidden:
                 self.flush()
-            self.silent.append(tag)
-            return
-        if tag in INLINE:
+        if not self.hidden and (tag in SILENT or any(k == "hidden" or k == "style" and v and HIDES.search(v) for k, v in attrs)):
+            self.hidden = len(self.open)
+        if self.hidden or tag in INLINE:
             self.link_depth += tag == "a"
             self.open.append((tag, self.open[-1][1]))
             return
-        self.flush()
-        self.end_open(tag)
         bits = 0
         for key, value in attrs:
             if value and key in ("class", "id", "role"):
@@ -116,28 +115,30 @@ class Blocks(HTMLParser):
                 self.leave(i)
 
     def leave(self, to: int) -> None:
+        """Close an open element and all in it; the end of a block ends its text."""
+        if self.open[to][1] != self.open[to - 1][1]:
+            self.flush()
+        if to <= self.hidden:
+            self.hidden = 0
         self.link_depth -= sum(tag == "a" for tag, _ in self.open[to:])
         del self.open[to:]
 
     def handle_endtag(self, tag: str) -> None:
-        if self.silent:
-            if tag == self.silent[-1]:
-                self.silent.pop()
+        if self.open[-1][0] in RAW and tag != self.open[-1][0]:
             return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
-                if tag not in INLINE:
-                    self.flush()
                 self.leave(i)
                 return
-            if tag in INLINE and self.open[i][0] not in INLINE:
+            if self.open[i][0] in CLOSED or tag in INLINE and self.open[i][0] not in INLINE:
                 return  # an inline end tag does not reach out of its block
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
+        if tag not in FOREIGN and not (self.hidden and any(t in FOREIGN for t, _ in self.open[self.hidden:])):
+            self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
     def handle_data(self, data: str) -> None:
-        if not self.silent:
+        if not self.hidden:
             self.run.append(data)
             if self.link_depth:
                 self.link_chars += len(data)

@@ -29,6 +29,18 @@ def test_main_text_of_a_page(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_text_after_elements_without_an_end_tag():
+    def texts(html):
+        return [t for t in Blocks(html).texts if t]
+
+    assert texts("<html><head><meta charset=utf-8><title>No</title><style>p{}</style><body><p>One<p>Two") == ["One", "Two"]
+    assert texts("<head><title>No</title><p>One</p>") == ["One"] and texts("<title>No</title>One") == ["One"]
+    assert texts('<p>One <svg/>two <svg><title/><path d="M0"/><text>no</text></svg>three</p><math/><p>Four</p>') == ["One two three", "Four"]
+    assert texts("<p hidden>no<p>One<ul><li>Two<li style='display:none'>no <b>no<li>Three</ul><div><p hidden>no</div>Four") == ["One", "Two", "Three", "Four"]
+    assert texts("<div hidden><div>no</div><p>no</div>One <span hidden>no</span>two") == ["One two"]
+    assert texts("<div><button>no</div>One<select><option>no<option>no</select> two<template></div>no</template> three") == ["One two three"]
+
+
 def test_main_text_on_unseen_layouts():
     pages = [Blocks(html) for html in training_pages(3_000)[2_700:]]
     log_odds = train_judge().log_odds(page_features(pages))
