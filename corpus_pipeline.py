@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quay.llm.decontaminate import find_passages
-from quay.llm.near_duplicates import near_duplicates
+from quay.llm.near_duplicates import distinct_texts
 from quay.llm.packing import pack_documents
 from quay.llm.quality_rules import keep_good
 from quay.llm.queries import TOKENIZER
@@ -25,10 +25,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, and one row of each that is repeated."""
-    kept = near_duplicates(docs.select("doc_id", "text")).filter("kept").select("doc_id").distinct()
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"])
-    return docs.join(kept, same, "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    """One row of each group of near-duplicates."""
+    return distinct_texts(docs)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -121,6 +121,26 @@ def near_duplicates(texts: DataFrame, id_col: str = "doc_id", text_col: str = "t
     row; rows that repeat an id are linked only by their texts, and a row
     without an id is kept if its component has no id at all.
     """
+    component = F.when(F.col("chosen").isNull(), F.col("id")).otherwise(F.col("chosen.id"))
+    return _with_chosen(texts, id_col, text_col, size, percent).select(
+        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
+
+
+def distinct_texts(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """Drop near-duplicates: one row of each component stays, also where rows repeat an id or have none.
+
+    Of texts without words, one row stays for each id and text.
+    """
+    rows = _with_chosen(texts.select(id_col, text_col), id_col, text_col, size, percent)
+    is_chosen = F.col("id").eqNullSafe(F.col("chosen.id")) & (F.col("text_hash") == F.col("chosen.text_hash"))
+    kept = rows.filter(F.col("chosen").isNull() | is_chosen).select(F.col("id").alias("_id"), F.col("text_hash").alias("_kept_hash")).distinct()
+    hashed = texts.withColumn("_text_hash", F.xxhash64(text_col))
+    same = (hashed["_text_hash"] == kept["_kept_hash"]) & hashed[id_col].eqNullSafe(kept["_id"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates([id_col, "_text_hash"]).select(texts.columns)
+
+
+def _with_chosen(texts: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
+    """Per row ``id``, ``text_hash``, ``n_shingles`` and ``chosen``: the row with the least id of its component, null for texts without words."""
     spark = texts.sparkSession
     shared_root(spark)
     rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
@@ -128,20 +148,17 @@ def near_duplicates(texts: DataFrame, id_col: str = "doc_id", text_col: str = "t
     sketches = rows.mapInArrow(partial(_sketch_batches, size=size), 
                                f"id {id_type}, text_hash bigint, n_shingles bigint, node binary, keys array<bigint>").checkpoint()
 
-    classes = sketches.filter("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
+    classes = sketches.filter("node is not null").groupBy("node").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")).alias("copy"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
     banded = classes.select("node", F.explode("keys").alias("key"))
     hubs = banded.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub != last").select("key", "hub")
     families = components(banded.join(hubs, "key").filter("node != hub").select("node", "hub"), "node", "hub").withColumnRenamed("root", "family")
 
     links = _confirmed_links(rows, sketches, families, size, percent)
     roots = components(links)
-    least = roots.join(classes.select("node", "id"), "node").groupBy("root").agg(F.min("id").alias("component_id"))
-    own = classes.select("node", F.col("id").alias("least_copy"))
-    named = own.join(roots.join(least, "root").select("node", "component_id"), "node", "left") \
-        .select("node", F.coalesce("component_id", "least_copy").alias("component_id"))
-    component = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
-    return (sketches.select("id", "n_shingles", "node").join(named, "node", "left")
-            .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")))
+    own = classes.select("node", "copy")
+    least = roots.join(own, "node").groupBy("root").agg(F.min("copy").alias("least"))
+    chosen = own.join(roots.join(least, "root").select("node", "least"), "node", "left").select("node", F.coalesce("least", "copy").alias("chosen"))
+    return sketches.select("id", "text_hash", "n_shingles", "node").join(chosen, "node", "left").drop("node")
 
 
 def _confirmed_links(rows: DataFrame, sketches: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:

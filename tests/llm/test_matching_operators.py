@@ -66,6 +66,14 @@ def test_near_duplicates_of_rows_without_id_or_text(texts):
     assert near.near_duplicates(texts([])).count() == 0
 
 
+def test_one_row_of_each_group_stays(texts):
+    one, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(1, one), (1, one + " more"), (1, one), (2, other), (1, other + " more"), (None, one + " end"), (None, "alone here"), (None, "alone here too"), (3, " "), (3, " ")]
+    kept = [tuple(r) for r in near.distinct_texts(texts(rows)).select("doc_id", "text").collect()]
+    assert len([t for _, t in kept if t.startswith("a0 ")]) == len([t for _, t in kept if t.startswith("b0 ")]) == 1
+    assert sorted(t for i, t in kept if i is None) == ["alone here", "alone here too"] and kept.count((3, " ")) == 1 and len(kept) == 5
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(0)
     a = rng.integers(0, 2**63, 1000).astype(np.uint64) * np.uint64(2)
