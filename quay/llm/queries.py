@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quay.llm import bpe, decontaminate, main_text, near_duplicates, packing, quality_model, quality_rules, secret_spans
+from quay.llm import (bpe, decontaminate, main_text, near_duplicates, packing, personal_data, quality_model, quality_rules, secret_spans,
+                      token_alignment)
 from quay.sources.landing import read_table
 
 #: Vocabulary file, below the folder that TOKENIZER_DIR names on every machine.
 TOKENIZER = "$TOKENIZER_DIR/word_bpe_49k.json"
+#: Two vocabularies whose tokens are aligned: byte-level, and pieces with byte fallback.
+ALIGNED = "$TOKENIZER_DIR/byte_bpe_50k.json", "$TOKENIZER_DIR/piece_bpe_32k.model"
 MOST_TOKENS = 2048
 
 
@@ -60,3 +63,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     packed = packing.pack_documents(read_table(spark, folder, "documents"), TOKENIZER, size=MOST_TOKENS)
     return packed.select("doc_id", "start", (F.octet_length("ids") / packing.ID_BYTES).cast("bigint").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document, and how common their pairs are."""
+    return token_alignment.alignment_report(token_alignment.align_tokens(read_table(spark, folder, "documents"), *ALIGNED, keep=["doc_id"]))
+
+
+def leaked_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and the places of all."""
+    return personal_data.personal_data_report(personal_data.find_personal_data(read_table(spark, folder, "documents"), keep=["doc_id"]))
