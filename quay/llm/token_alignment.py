@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache, partial
 
 import numpy as np
@@ -68,49 +68,19 @@ class PieceTokens:
 
 
 class Vocabulary:
-    """Encodes texts by the parts between single spaces, and remembers parts it has seen."""
+    """What a tokenizer's ids spell, and the ids of many texts at once."""
 
     def __init__(self, path: str):
         file = os.path.expandvars(path)  # in the task: each machine names its own folder
         self.tokens = PieceTokens(file) if file.endswith(".model") else ByteTokens(file)
         self.lengths = np.array([len(s) for s in self.tokens.spelled], np.int64)
-        self.known: dict[str, bytes | None] = {}
-        self.weight = 0
 
-    def encode(self, texts: list[list[str]]) -> list[bytes | None]:
-        """Token ids of a space and each text, given in parts; None where the tokens spell something else."""
-        parts = set().union(*texts)
-        if self.weight > MEMO_BYTES:
-            self.known, self.weight = {}, 0
-        new = [p for p in parts if p not in self.known]
-        self.weight += sum(map(len, new)) + PART_BYTES * len(new)
-        # parts without white space at their ends keep apart in one long text, which is encoded faster
-        plain = [p for p in new if p and not p[0].isspace() and not p[-1].isspace() and "▁" not in p]
-        self.known |= {p: self._exact(p) for p in set(new).difference(plain)}
-        if plain:
-            ids = np.array(self.tokens.encode(" ".join(plain)), ID)
-            ends = np.cumsum(self.lengths[ids])
-            wanted = np.cumsum([len(p.encode()) + 1 for p in plain])
-            cuts = np.searchsorted(ends, wanted) + 1
-            whole = len(ends) and ends[-1] == wanted[-1] and np.array_equal(ends[cuts - 1], wanted)
-            start = 0
-            for part, cut in zip(plain, cuts.tolist()):
-                mine = ids[start:cut]
-                self.known[part] = mine.tobytes() if whole and self._spells(mine, part) else self._exact(part)
-                start = cut
-        known = self.known
-        encoded = [[known[p] for p in parts] for parts in texts]
-        return [None if None in ids else b"".join(ids) for ids in encoded]
-
-    def _spells(self, ids: Iterable[int], text: str) -> bool:
-        return b"".join([self.tokens.spelled[i] for i in ids]) == b" " + text.encode()
-
-    def _exact(self, text: str) -> bytes | None:
+    def exact(self, text: str) -> np.ndarray | None:
+        """Token ids of a space and the text; None where they spell something else."""
         ids = self.tokens.encode(text)
-        return np.array(ids, ID).tobytes() if self._spells(ids, text) else None
+        return np.array(ids, ID) if b"".join(map(self.tokens.spelled.__getitem__, ids)) == b" " + text.encode() else None
 
 
-#: One of each per worker process and file: what they remember serves all of the worker's tasks.
 @cache
 def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
@@ -154,20 +124,121 @@ class Alignment:
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """Places (in a, in b) of all pairs of tokens that overlap."""
-        short = np.repeat(np.arange(len(self.count)), self.count)
-        long = np.arange(self.count.sum()) - np.repeat(np.cumsum(self.count) - self.count, self.count) + np.repeat(self.first, self.count)
+        short, long = spread(self.first, self.count)
         return (long, short) if self.swapped else (short, long)
 
+    def overlaps_of_b(self) -> np.ndarray:
+        """Per b-token, twice the number of a-tokens that it overlaps, and one more if an a-token ends with it."""
+        count = self.count if self.swapped else np.bincount(self.links()[1])
+        overlaps = 2 * count
+        overlaps[self.cuts_b - 1] += 1
+        return overlaps
+
+
+def spread(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, value) for ``count`` values of each row, upwards from its ``first``."""
+    before = np.cumsum(count) - count
+    return np.repeat(np.arange(len(count)), count), np.arange(count.sum()) + np.repeat(first - before, count)
+
 
-def _aligned(batch: pa.RecordBatch, a: str, b: str) -> tuple[list[np.ndarray], list[np.ndarray], Alignment]:
-    """Token ids of a batch in both vocabularies, where each row's begin and end, and their alignment."""
-    ids, bounds, ends = [], [], []
-    for name, path in (("tokens_a", a), ("tokens_b", b)):
-        rows = batch.column(name).to_pylist()
-        ids.append(np.frombuffer(b"".join(rows), ID).astype(np.int64))
-        bounds.append(np.cumsum([0, *map(len, rows)]) // ID.itemsize)
-        ends.append(np.cumsum(vocabulary(path).lengths[ids[-1]]))
-    return ids, bounds, Alignment(*ends)
+class Rows:
+    """Rows of numbers, one after the other in a growing array."""
+
+    def __init__(self):
+        self.values, self.first, self.count, self.size = np.zeros(1 << 16, ID), np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+
+    def add(self, values: np.ndarray, count: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.values):
+            self.values = np.append(self.values[:self.size], np.zeros(2 * end - self.size, ID))
+        self.values[self.size:end] = values
+        self.first = np.append(self.first, self.size + np.cumsum(count) - count)
+        self.count, self.size = np.append(self.count, count), end
+
+    def take(self, rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """For each stretch of ``rows`` between two bounds, the bytes of their numbers."""
+        count = self.count[rows]
+        data = self.values[spread(self.first[rows], count)[1]]
+        ends = np.append(0, np.cumsum(count))[bounds] * ID.itemsize
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
+class Lexicon:
+    """Tokens of texts and how they overlap, by parts between single spaces; parts that a worker has seen are remembered."""
+
+    def __init__(self, a: str, b: str):
+        self.both = vocabulary(a), vocabulary(b)
+        self.cut = SINGLE_SPACE.split if all(v.tokens.cuts_at_spaces for v in self.both) else lambda text: [text]
+        self.forget()
+
+    def forget(self) -> None:
+        self.index: dict[str, int] = {}
+        self.weight, self.fits = 0, np.zeros(0, bool)
+        self.rows = Rows(), Rows(), Rows()  # ids in a, ids in b, overlaps of the latter
+
+    def encode(self, texts: list[str | None]) -> list[pa.Array]:
+        """Ids in a, ids in b and overlaps of every text; nothing for those that are empty or spelled otherwise."""
+        if self.weight > MEMO_BYTES:
+            self.forget()
+        texts = [self.cut(text) if text else [] for text in texts]
+        self._learn([p for p in set().union(*texts) if p not in self.index])
+        bounds = np.cumsum([0, *map(len, texts)])
+        parts = np.fromiter((self.index[p] for parts in texts for p in parts), np.int64, bounds[-1])
+        misfits = np.diff(np.append(0, np.cumsum(~self.fits[parts]))[bounds]) > 0
+        if misfits.any():
+            size = np.diff(bounds)
+            parts = parts[np.repeat(~misfits, size)]
+            bounds = np.append(0, np.cumsum(np.where(misfits, 0, size)))
+        return [rows.take(parts, bounds) for rows in self.rows]
+
+    def _learn(self, new: list[str]) -> None:
+        # parts without white space at their ends keep apart in one long text, which is encoded faster
+        plain = [p for p in new if p and not p[0].isspace() and not p[-1].isspace() and "▁" not in p]
+        if plain:
+            whole, ends = [v.exact(" ".join(plain)) for v in self.both], np.cumsum([len(p.encode()) + 1 for p in plain])
+            if any(ids is None for ids in whole) or not self._add(plain, whole, ends):
+                plain = []
+        for part in set(new).difference(plain):
+            ids = [v.exact(part) for v in self.both]
+            fits = all(i is not None for i in ids)
+            self._add([part], ids if fits else [np.zeros(0, ID)] * 2, np.array([len(part.encode()) + 1 if fits else 0]), fits)
+
+    def _add(self, parts: list[str], ids: list[np.ndarray], wanted: np.ndarray, fits: bool = True) -> bool:
+        """Remember parts that end at the ``wanted`` bytes; False if some token reaches over such an end."""
+        ends = [np.cumsum(v.lengths[i]) for v, i in zip(self.both, ids)]
+        cuts = [np.searchsorted(e, wanted, "right") for e in ends]
+        if fits and not all(np.array_equal(e[c - 1], wanted) for e, c in zip(ends, cuts)):
+            return False
+        counts = [np.diff(c, prepend=0) for c in cuts]
+        overlaps = Alignment(*ends).overlaps_of_b() if fits else ids[1]
+        for rows, values, count in zip(self.rows, (*ids, overlaps), (*counts, counts[1])):
+            rows.add(values, count)
+        self.index.update(zip(parts, range(len(self.fits), len(self.fits) + len(parts))))
+        self.fits = np.append(self.fits, np.full(len(parts), fits))
+        self.weight += sum(map(len, parts)) + PART_BYTES * len(parts)
+        return True
+
+
+#: One of each per worker process: what it remembers serves all of the worker's tasks.
+@cache
+def lexicon(a: str, b: str) -> Lexicon:
+    return Lexicon(a, b)
+
+
+class Tokens:
+    """Tokens of a batch of texts in both vocabularies, with their links."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        def column(name):
+            values = batch.column(name)
+            return np.frombuffer(b"".join(values.to_pylist()), ID).astype(np.int64), np.cumsum([0, *pc.binary_length(values).to_pylist()]) // ID.itemsize
+        (self.a, self.bounds_a), (self.b, self.bounds_b), (overlaps, _) = map(column, ("tokens_a", "tokens_b", "overlaps"))
+        count, self.cut_b = overlaps >> 1, (overlaps & 1).astype(bool)
+        ends = np.cumsum(count - 1 + self.cut_b)  # the next token starts in the last one overlapped, or after it
+        self.at_b, at_a = spread(np.append(0, ends)[:len(count)], count)
+        self.cut_a = np.zeros(len(self.a), bool)
+        self.cut_a[ends[self.cut_b] - 1] = True
+        self.links = self.b[self.at_b] << 32 | self.a[at_a]
 
 
 def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -184,81 +255,63 @@ def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Recor
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], a: str, b: str) -> Iterator[pa.RecordBatch]:
-    both = vocabulary(a), vocabulary(b)
-    cut = SINGLE_SPACE.split if all(v.tokens.cuts_at_spaces for v in both) else lambda text: [text]
     row = TaskContext.get().partitionId() << 33
     for batch in _slices(batches, "text"):
-        texts = [cut(text) if text else [] for text in batch.column("text").to_pylist()]
-        ids = zip(*(v.encode(texts) for v in both))
-        spelled = [(x, y) if x is not None and y is not None else (b"", b"") for x, y in ids]
-        yield pa.record_batch([batch.column("row"), pa.array(range(row, row + len(texts)), pa.int64()),
-                               *(pa.array(column, pa.binary()) for column in zip(*spelled))], ["row", "row_no", "tokens_a", "tokens_b"])
-        row += len(texts)
+        numbers = pa.array(range(row, row + batch.num_rows), pa.int64())
+        yield pa.record_batch([batch.column("row"), numbers, *lexicon(a, b).encode(batch.column("text").to_pylist())],
+                              ["row", "row_no", "tokens_a", "tokens_b", "overlaps"])
+        row += batch.num_rows
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch], a: str, b: str) -> Iterator[pa.RecordBatch]:
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches, "tokens_a"):
-        ids, _, alignment = _aligned(batch, a, b)
-        at_a, at_b = alignment.links()
-        pairs, counts = np.unique(ids[1][at_b] << 32 | ids[0][at_a], return_counts=True)
+        pairs, counts = np.unique(Tokens(batch).links, return_counts=True)
         yield pa.record_batch([pa.array(pairs), pa.array(counts.astype(np.int64))], ["pair", "n"])
 
 
-def _separated(size: int, inner: str, last: str) -> list[str]:
-    return [f"{i}{inner}" for i in range(size)] + [f"{i}{last}" for i in range(size)]
-
-
 class GroupText:
     """Writes groups as text: ``a1,a2|b1;a3|b2,b3``."""
 
     def __init__(self, size_a: int, size_b: int):
-        self.sizes = size_a, size_b
-        self.written = _separated(size_a, ",", "|") + _separated(size_b, ",", ";")
+        self.size_a, self.size_b = size_a, size_b
+        written = [f"{i}{mark}" for size, marks in ((size_a, ",|"), (size_b, (",", ";", ""))) for mark in marks for i in range(size)]
+        letters = np.array(written, bytes)
+        self.lengths, self.letters = np.char.str_len(letters), letters.view(np.uint8).reshape(len(letters), -1)
 
-    def write(self, ids: list[np.ndarray], bounds: list[np.ndarray], found: Alignment) -> list[str]:
+    def write(self, found: Tokens) -> pa.Array:
         """One text for each row."""
-        place, code = [], []
-        cuts = found.cuts_a, found.cuts_b
-        for side, first in ((0, 0), (1, 2 * self.sizes[0])):
-            mine, other = cuts[side], np.append(0, cuts[1 - side])
-            at = np.arange(len(ids[side]))
-            group = np.searchsorted(mine, at, "right")
-            place.append(at + other[group + side])  # a group's a-tokens come after all b-tokens of earlier groups
-            last = np.zeros(len(at), bool)
-            last[mine - 1] = True
-            code.append(first + ids[side] + self.sizes[side] * last)
-        codes = np.empty(sum(map(len, code)), np.int64)
-        codes[np.concatenate(place)] = np.concatenate(code)
-        words, ends = list(map(self.written.__getitem__, codes.tolist())), (bounds[0] + bounds[1]).tolist()
-        return ["".join(words[i:j])[:-1] for i, j in zip(ends, ends[1:])]
+        group_a, group_b = (np.cumsum(cut) - cut for cut in (found.cut_a, found.cut_b))
+        ends_a, ends_b = (np.append(0, np.flatnonzero(cut) + 1) for cut in (found.cut_a, found.cut_b))
+        ending = found.cut_b.astype(np.int64)
+        ending[found.bounds_b[1:][np.diff(found.bounds_b) > 0] - 1] = 2
+        codes = np.empty(len(found.a) + len(found.b), np.int64)
+        codes[np.arange(len(found.a)) + ends_b[group_a]] = found.a + self.size_a * found.cut_a
+        codes[np.arange(len(found.b)) + ends_a[group_b + 1]] = found.b + self.size_b * ending + 2 * self.size_a
+        text = self.letters[codes].ravel()
+        ends = np.append(0, np.cumsum(self.lengths[codes]))[found.bounds_a + found.bounds_b]
+        return pa.Array.from_buffers(pa.string(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text[text > 0])])
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], a: str, b: str, counted: Broadcast) -> Iterator[pa.RecordBatch]:
-    pairs, counts = counted.value
-    of_b = pairs >> 32
-    best = np.maximum.reduceat(counts, np.flatnonzero(np.append(True, of_b[1:] != of_b[:-1]))) if len(pairs) else counts
-    is_best = counts == best[np.cumsum(np.append(0, of_b[1:] != of_b[:-1]))] if len(pairs) else np.zeros(0, bool)
+    pairs, counts = counted.value  # by b-token, then a-token
+    new_b = np.append(True, np.diff(pairs >> 32) != 0)[:len(pairs)]
+    most = np.maximum.reduceat(counts, np.flatnonzero(new_b))[np.cumsum(new_b) - 1] if len(pairs) else counts
+    # pairs of other passes are found at the end, where they count nothing
+    pairs, counts, best = np.append(pairs, -1), np.append(counts, 0), np.append(counts == most, False).astype(np.int64)
     writer = GroupText(len(vocabulary(a).lengths), len(vocabulary(b).lengths))
     for batch in _slices(batches, "tokens_a"):
-        ids, bounds, found = _aligned(batch, a, b)
-        at_a, at_b = found.links()
-        link = ids[1][at_b] << 32 | ids[0][at_a]
-        at = np.searchsorted(pairs, link)
-        held = at < len(pairs)
-        held[held] = pairs[at[held]] == link[held]
-        at = at[held]
-        until = np.searchsorted(at_b, bounds[1]) if len(at_b) else np.zeros(len(bounds[1]), np.int64)
-
-        def per_row(values: np.ndarray) -> pa.Array:
-            return pa.array(np.diff(np.append(0, np.cumsum(values))[until]).astype(np.int64))
-
-        score, top = np.zeros(len(link), np.int64), np.zeros(len(link), np.int64)
-        score[held], top[held] = counts[at], is_best[at]
+        found = Tokens(batch)
+        at = np.searchsorted(pairs[:-1], found.links)
+        at[pairs[at] != found.links] = len(pairs) - 1
+        links = np.searchsorted(found.at_b, found.bounds_b)
+
+        def per_row(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+            return pa.array(np.diff(np.append(0, np.cumsum(values))[bounds]).astype(np.int64))
+
         columns = {"row": batch.column("row"), "row_no": batch.column("row_no"),
-                   "n_a": pa.array(np.diff(bounds[0])), "n_b": pa.array(np.diff(bounds[1])),
-                   "n_groups": pa.array(np.diff(np.searchsorted(found.cuts_a, bounds[0], "right"))),
-                   "n_links": per_row(np.ones(len(link), np.int64)), "n_best": per_row(top), "count_sum": per_row(score),
-                   "groups": pa.array(writer.write(ids, bounds, found), pa.string())}
+                   "n_a": pa.array(np.diff(found.bounds_a)), "n_b": pa.array(np.diff(found.bounds_b)),
+                   "n_groups": per_row(found.cut_b, found.bounds_b), "n_links": pa.array(np.diff(links)),
+                   "n_best": per_row(best[at], links), "count_sum": per_row(counts[at], links), "groups": writer.write(found)}
         yield pa.record_batch(list(columns.values()), list(columns))
 
 
@@ -289,11 +342,11 @@ def align_tokens(texts: DataFrame, tokenizer_a: str, tokenizer_b: str, keep: lis
     rows = texts.select(F.struct(*kept, F.lit(0).alias("_")).alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     row = f"row {rows.schema['row'].dataType.simpleString()}, row_no bigint"
     names = {"a": tokenizer_a, "b": tokenizer_b}
-    folder, tokens = fresh_dir(spark, "aligned-tokens"), f"{row}, tokens_a binary, tokens_b binary"
+    folder, tokens = fresh_dir(spark, "aligned-tokens"), f"{row}, tokens_a binary, tokens_b binary, overlaps binary"
     rows.mapInArrow(partial(_encode_batches, **names), tokens).write.option("compression", "zstd").parquet(f"{folder}/tokens")
     encoded = spark.read.schema(tokens).parquet(f"{folder}/tokens")
 
-    (encoded.select("tokens_a", "tokens_b").mapInArrow(partial(_count_batches, **names), "pair bigint, n bigint")
+    (encoded.select("tokens_a", "tokens_b", "overlaps").mapInArrow(_count_batches, "pair bigint, n bigint")
      .groupBy("pair").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/pairs"))
     pairs = spark.read.schema("pair bigint, n bigint").parquet(f"{folder}/pairs")
     passes = pairs.count() // PAIRS_HELD + 1
