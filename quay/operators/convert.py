@@ -74,14 +74,15 @@ def _put(fs, path: str, data: bytes) -> None:
         f.write(data)
 
 
-def _filesystem(lake_root: str):
-    if "://" in lake_root:
-        return pafs.FileSystem.from_uri(lake_root)
-    return pafs.LocalFileSystem(), lake_root.rstrip("/")
+def filesystem_of(folder: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a folder and its path there; ``file:/x``, ``file:///x`` and ``/x`` are the same local folder."""
+    if "://" in folder and not folder.startswith("file:"):
+        return pafs.FileSystem.from_uri(folder.rstrip("/"))
+    return pafs.LocalFileSystem(), "/" + folder.removeprefix("file:").strip("/")
 
 
 def _convert(batches, lake_root: str, kind: str):
-    fs, base = _filesystem(lake_root)
+    fs, base = filesystem_of(lake_root)
     for batch in batches:
         out = {n: [] for n in _ARROW.names}
         cols = {n: batch.column(n).to_pylist() for n in ("bucket", "key", "output_key", "archive_key",

@@ -14,14 +14,13 @@ column masks and a row predicate, applied before any user query runs.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException, ArithmeticException, DateTimeException, NumberFormatException, ParseException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quay.functions import keys as K
 from quay.functions.text import file_versions, numbered_lines
+from quay.operators.query_guard import checked_query, is_row_condition, null_on_error
 
 STATEMENT_COLUMNS = ["bucket", "key", "modified_at", "line_no", "line", "verb", "permission", "table_name",
                      "scope", "columns", "predicate", "principal", "error"]
@@ -218,26 +217,6 @@ def column_visibility_matrix(catalog_tables: DataFrame, log: DataFrame, grants:
 # Enforcement
 # ---------------------------------------------------------------------------
 
-# What a row predicate may hold besides the table's columns: literals, comparisons and these words. Only plain numbers divide.
-PREDICATE_WORDS = set("and or not in is null true false like between date timestamp".split())
-PREDICATE_FUNCTIONS = set("lower upper trim length abs coalesce substring year month day".split())
-PREDICATE_TOKEN = re.compile(r"""\s*(?:'[^'\\]*'|\d+(?:\.\d+)?\b|(?P<word>[A-Za-z_]\w*)(?P<call>\s*\()?|<=>|[<>!=]=|<>|[%/]\s*[1-9]\d*|[=<>+*(),-])""")
-
-
-def _is_plain(predicate: str, columns: list[str]) -> bool:
-    """Whether the text is a comparison of the row's own columns and literals, calling known functions only."""
-    at, names = 0, {c.lower() for c in columns}
-    while at < len(predicate.rstrip()):
-        token = PREDICATE_TOKEN.match(predicate, at)
-        if token is None:
-            return False
-        word = (token["word"] or "and").lower()
-        if word not in PREDICATE_WORDS | (PREDICATE_FUNCTIONS if token["call"] else names):
-            return False
-        at = token.end()
-    return True
-
-
 def _sample_row(df: DataFrame) -> DataFrame:
     """One row of the table's types: a letter for text, 1 for numbers, today for dates."""
     def value(kind: str) -> Column:
@@ -251,17 +230,19 @@ def _sample_row(df: DataFrame) -> DataFrame:
 
 
 def _predicate_or_false(df: DataFrame, predicate: str) -> Column:
-    """The predicate as a column over ``df``; false if it is null or cannot be evaluated on every row.
+    """The predicate as a column over ``df``; false where it is null, and everywhere if it cannot be evaluated.
 
-    Tenants write predicates, so only plain comparisons are taken. One that
-    would compare text with numbers fails on a sample row and counts as false,
-    instead of failing the reader's whole query.
+    Tenants write predicates. Any SQL condition on the row's own columns is
+    taken; one with a subquery, an aggregate or an unknown name is false. It is
+    first tried on a made-up row, which finds conditions that fail on every row.
     """
-    if not _is_plain(predicate, df.columns):
-        return F.lit(False)
     try:
-        _sample_row(df).filter(predicate).collect()
-    except (AnalysisException, ParseException, NumberFormatException, DateTimeException, ArithmeticException):
+        with null_on_error(df.sparkSession):
+            sample = _sample_row(df).filter(predicate)
+            if not is_row_condition(sample):
+                return F.lit(False)
+            sample.collect()
+    except PySparkException:
         return F.lit(False)
     return F.coalesce(F.expr(predicate).cast("boolean"), F.lit(False))
 
@@ -271,6 +252,8 @@ class CellPolicy:
 
     Built from that principal's grant rows on the table (a handful of rows,
     read on the driver); the masks it produces are plain column expressions.
+    Build DataFrames from ``visible`` inside ``null_on_error``, as ``masked`` does,
+    so that a predicate that fails on some row hides the row instead of failing the query.
     """
 
     def __init__(self, df: DataFrame, grants: list):
@@ -294,11 +277,12 @@ class CellPolicy:
         The result is aliased, so a later filter cannot resolve a hidden column
         of the underlying table.
         """
-        cols = [F.when(self.visible(c), F.col(c)).alias(c) for c in self.columns]
+        cols = [F.when(self.visible(c), F.col(f"`{c}`")).alias(c) for c in self.columns]
         any_visible = F.lit(False)
         for c in self.columns:
             any_visible = any_visible | self.visible(c)
-        return df.filter(any_visible).select(*cols).alias(alias)
+        with null_on_error(df.sparkSession):
+            return df.filter(any_visible).select(*cols).alias(alias)
 
 
 def principal_grants(grants: DataFrame, table_name: str, principal: str) -> list:
@@ -349,13 +333,14 @@ def governed_sql(spark, grants: DataFrame, tables: dict, principal: str, sql: st
     Each table is then loaded in a new session, masked, and registered there as
     a temporary view, so the query sees only the cells the grants allow and
     none of the caller's own views. A table without a read grant shows no rows.
+    Text that reads anything else, or is not a query, raises ``RefusedQuery``.
     """
     allowed = {name: principal_grants(grants, name, principal) for name in tables}
     session = spark.newSession()
     for name, load in tables.items():
         df = load(session)
         CellPolicy(df, allowed[name]).masked(df, name).createOrReplaceTempView(name)
-    return session.sql(sql)
+    return checked_query(session, sql, set(tables))
 
 
 def access_file_summary(log: DataFrame) -> DataFrame:

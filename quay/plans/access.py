@@ -11,6 +11,7 @@ from quay.functions.text import file_versions, version_changes
 from quay.operators import grants as G
 from quay.operators.catalog import cleanup_files
 from quay.operators.classify import classify_objects
+from quay.operators.query_guard import null_on_error
 from quay.operators.settings import resolve_bucket_settings
 from quay.operators.subscriptions import subscriber_messages
 from quay.plans.routing import control_settings as bucket_settings
@@ -91,9 +92,10 @@ def governed_query(spark: SparkSession, root: str) -> DataFrame:
     price_visible = policy.visible("o_totalprice")
     if not policy.any_grant:
         prio_visible = F.lit(False)
-    seen = orders.select(F.col("o_orderpriority"),
-                         F.when(price_visible, F.col("o_totalprice").cast("decimal(18,2)")).alias("price"),
-                         prio_visible.alias("_visible")).filter(F.col("_visible")).alias("governed_orders")
+    with null_on_error(spark):
+        seen = orders.select(F.col("o_orderpriority"),
+                             F.when(price_visible, F.col("o_totalprice").cast("decimal(18,2)")).alias("price"),
+                             prio_visible.alias("_visible")).filter(F.col("_visible")).alias("governed_orders")
     return seen.groupBy("o_orderpriority").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("price").cast("decimal(18,2)").alias("total"))

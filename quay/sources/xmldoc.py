@@ -82,34 +82,45 @@ def own_text(node: _Node) -> str:
     return "".join(node.texts).strip()
 
 
-def to_value(node: _Node):
-    """JSON value of an element (see the module notes for the mapping)."""
-    if not node.attrs and not node.children:
-        return own_text(node) or None
-    obj: dict = {}
+def fields_of(node: _Node) -> dict[str, list]:
+    """Attributes, children and text of an element by their names in the JSON object; each value is text or an element."""
+    fields: dict[str, list] = {}
     child_names = {clean_name(c.name) for c in node.children}
     for k, v in node.attrs:
         name = clean_name(k)
-        obj[name + "_attr" if name in child_names else name] = v
+        fields[name + "_attr" if name in child_names else name] = [v]
     grouped: dict[str, list] = {}
     for c in node.children:
-        grouped.setdefault(clean_name(c.name), []).append(to_value(c))
-    for name, values in grouped.items():
-        obj[name] = values if len(values) > 1 else values[0]
+        grouped.setdefault(clean_name(c.name), []).append(c)
+    fields |= grouped
     text = own_text(node)
-    if text:
-        if "text" in obj:  # a child or attribute of that name: its values come first
-            own = obj["text"]
-            obj["text"] = [*(own if isinstance(own, list) else [own]), text]
-        else:
-            obj["text"] = text
-    return obj
+    if text:  # a child or attribute of that name: its values come first
+        fields["text"] = [*fields.get("text", []), text]
+    return fields
 
 
 def to_json_document(content: bytes) -> str:
-    """One XML document as JSON text keyed by its root element name."""
+    """One XML document as JSON text keyed by its root element name.
+
+    What is still to be written waits on a list, so documents of any depth convert.
+    """
     root = parse_tree(content)
-    return json.dumps({clean_name(root.name): to_value(root)}, ensure_ascii=False)
+    out, waiting = [], ["}", root, f"{{{json.dumps(clean_name(root.name), ensure_ascii=False)}: "]
+    while waiting:
+        part = waiting.pop()
+        if isinstance(part, str):
+            out.append(part)
+        elif not part.attrs and not part.children:
+            out.append(json.dumps(own_text(part) or None, ensure_ascii=False))
+        else:
+            parts = []
+            for name, values in fields_of(part).items():
+                parts += [", " if parts else "{", json.dumps(name, ensure_ascii=False), ": ["[:3 if len(values) > 1 else 2]]
+                for i, value in enumerate(values):
+                    parts += [", "] * (i > 0) + [json.dumps(value, ensure_ascii=False) if isinstance(value, str) else value]
+                parts += ["]"] * (len(values) > 1)
+            waiting += reversed([*parts, "}"])
+    return "".join(out)
 
 
 def _convert_batches(batches):
