@@ -9,14 +9,15 @@ from quay.operators import catalog as C
 from quay.operators.datasets import csv_files
 from quay.operators.lineage import lineage_groups
 from quay.operators.listing import landing_summary
+from quay.operators.named_tables import RECORD_SCHEMA, landed_records, name_tables, quoted_name
 from quay.operators.publish import publish_table, table_name_for
-from quay.operators.registry import landed_tables, unseen_partitions, with_registered
+from quay.operators.registry import TABLE, landed_tables, table_files, unseen_partitions, with_registered
 from quay.operators.sales import SALES_KEY, daily_sales, latest_orders
 from quay.operators.settings import resolve_bucket_settings
 from quay.plans.datasets import ORDERS
 from quay.plans.routing import bucket_settings, classified_objects, control_settings, settings_tables
 from quay.session import fresh_dir
-from quay.sources.catalog_state import load_state, save_state
+from quay.sources.catalog_state import last_run, load_state, save_state
 from quay.sources.landing import distinct_objects, read_table
 
 
@@ -52,19 +53,66 @@ def _catalog(spark: SparkSession, root: str, state: str) -> tuple[DataFrame, Dat
 def register_landed_tables(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Register every landed CSV or JSON-lines dataset as a table, and keep registered ones current.
 
-    With a ``state`` folder, the run starts from the catalog that the last run
-    left there, so one without new files changes nothing.
+    Afterwards ``spark.table("database.table")`` reads each by name. With a
+    ``state`` folder, the run starts from the catalog that the last run left
+    there, so one without new files changes nothing.
     """
     bodies = read_table(spark, root, "file_bodies")
     state = state or fresh_dir(spark, "catalog")
     before, _ = _catalog(spark, root, state)
     out = fresh_dir(spark, "landed_tables")
-    landed_tables(bodies, resolve_bucket_settings(bodies, *settings_tables(spark, root)), before).write.parquet(out)
+    settings = resolve_bucket_settings(bodies, *settings_tables(spark, root)).persist()
+    landed_tables(bodies, settings, before).write.parquet(out)
     tables = spark.read.parquet(out)
+    _add_records(bodies, table_files(bodies, settings, before), f"{state}/records")
+    name_tables(spark, f"{state}/records", tables, f"{state}/databases")
     save_state(with_registered(tables, before, F.current_timestamp()), state, "tables")
+    settings.unpersist()
     return tables
 
 
+def _add_records(bodies: DataFrame, files: DataFrame, records: str) -> None:
+    """Write the records of files that no earlier run has read, as a run of their own below ``records``."""
+    spark, parent = bodies.sparkSession, records.rpartition("/")[0]
+    run = last_run(spark, parent, "records")
+    feeding = files.select("bucket", "key", *TABLE, F.col("extension").alias("input_format")).distinct()
+    if run:
+        read = spark.read.schema(RECORD_SCHEMA).parquet(records).select("bucket", F.col("source_key").alias("key")).distinct()
+        feeding = feeding.join(read, ["bucket", "key"], "left_anti")
+    feeding = feeding.persist()
+    if not run or not feeding.isEmpty():
+        landed_records(bodies, feeding).write.partitionBy(*TABLE).parquet(f"{records}/run={run + 1}")
+    feeding.unpersist()
+
+
+LANDED_SQL = """
+SELECT s.year, s.month, s.status, count(*) AS orders, count(DISTINCT s.customer_id) AS customers, max(c.n) AS contacts
+FROM {orders} s LEFT JOIN (SELECT year, month, count(email) AS n FROM {contacts} GROUP BY year, month) c
+  ON c.year = s.year AND c.month = s.month
+GROUP BY s.year, s.month, s.status
+"""
+#: The two tables of that text: the bucket whose database holds each, and its name there.
+LANDED_SQL_TABLES = {"orders": ("ops-s3-west-raw", "sales_orders"), "contacts": ("fin-eu-s3-west-raw", "contacts")}
+LANDED_SQL_RESULT = "year string, month string, status string, orders bigint, customers bigint, contacts bigint"
+
+
+def query_landed_tables(spark: SparkSession, root: str, text: str | None = None, state: str | None = None) -> DataFrame:
+    """Run SQL text over landed tables by their catalog names; by default, orders per month and status beside new contacts.
+
+    The default text gives no rows when one of its tables has not landed.
+    """
+    tables = register_landed_tables(spark, root, state)
+    if text is None:
+        buckets = spark.createDataFrame([(bucket,) for bucket, _ in LANDED_SQL_TABLES.values()], "bucket string")
+        database = {r["bucket"]: r["database"] for r in resolve_bucket_settings(buckets, *settings_tables(spark, root)).collect()}
+        landed = {(r["database"], r["table_name"]) for r in tables.select(*TABLE).collect()}
+        wanted = {name: (database[bucket], table) for name, (bucket, table) in LANDED_SQL_TABLES.items()}
+        if not landed.issuperset(wanted.values()):
+            return spark.createDataFrame([], LANDED_SQL_RESULT)
+        text = LANDED_SQL.format(**{name: ".".join(map(quoted_name, table)) for name, table in wanted.items()})
+    return spark.sql(text)
+
+
 def add_table_partitions(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Register unseen partitions of catalogued tables with the table's own format and columns.
 
