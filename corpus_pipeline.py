@@ -19,6 +19,11 @@ from quay.session import fresh_dir
 from quay.sources.landing import read_table
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """The text beside the whole row, whose columns then clash with none of an operator's."""
+    return docs.select(F.struct(*docs.columns).alias("document"), "text")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that keep all quality rules."""
     return keep_good(docs)
@@ -31,13 +36,16 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
-    return find_passages(docs, read_table(spark, folder, "benchmark"), keep=docs.columns).filter("n_hit = 0").select(docs.columns)
+    found = find_passages(_whole(docs), read_table(spark, folder, "benchmark"), keep=["document"])
+    return found.filter("n_hit = 0").select("document.*")
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of each credential."""
-    clean = redact_secrets(find_secrets(docs))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    clean = redact_secrets(find_secrets(_whole(docs)))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return clean.select(*(new[f.name].cast(f.dataType).alias(f.name) if f.name in new else F.col("document")[f.name].alias(f.name)
+                          for f in docs.schema))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

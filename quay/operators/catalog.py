@@ -159,15 +159,43 @@ def registration_lag(objects: DataFrame, settings: DataFrame, catalog_partitions
         .filter(F.col("partitions") > 0))
 
 
-def discover_datasets(objects: DataFrame, settings: DataFrame, catalog_tables: DataFrame) -> DataFrame:
-    """Landed datasets per tenant database: files, partitions, and whether the catalog knows the table.
+def discover_datasets(objects: DataFrame, settings: DataFrame, catalog_tables: DataFrame, catalog_partitions: DataFrame) -> DataFrame:
+    """Every landed dataset with what the catalog needs for it: a new table, its unseen partitions, or nothing.
 
-    A new dataset needs its schema inferred and a table registered; a known
-    one only needs its unseen partitions added.
+    A dataset is known when a table of its database lies at its place. Objects
+    are first counted by partition, so a large dataset is spread over its partitions.
     """
-    entries = listed_entries(objects, settings)
-    known = catalog_tables.select("database", "table_name").distinct().withColumn("_known", F.lit(True))
-    return (entries.groupBy("database", "table_name", "bucket", "source", "domain")
-            .agg(F.count(F.lit(1)).alias("files"), F.count_distinct("pv").alias("partitions"))
-            .join(known, ["database", "table_name"], "left")
-            .withColumn("is_new", F.col("_known").isNull()).drop("_known"))
+    listed = listed_entries(objects, settings).groupBy("bucket", "source", "domain", "database", "table_name", "pv").agg(
+        F.count(F.lit(1)).alias("files"), F.collect_set("extension").alias("formats"))
+    seen = catalog_partitions.select("database", "table_name", F.to_json(partition_list("partition_values")).alias("pv")).distinct()
+    tables = catalog_tables.select("database", "location").distinct().withColumn("_known", F.lit(True))
+    is_new = (F.col("pv") != "[]") & F.col("_seen").isNull()
+    datasets = (listed.join(seen.withColumn("_seen", F.lit(True)), ["database", "table_name", "pv"], "left")
+                .groupBy("bucket", "source", "domain", "database", "table_name")
+                .agg(F.sum("files").alias("files"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("formats")))).alias("formats"),
+                     F.count_if(is_new).alias("new_partitions"))
+                .withColumn("location", F.concat(F.lit("s3://"), "bucket", F.lit("/"), "source", F.lit("/"), "domain", F.lit("/"))))
+    known = F.col("_known").isNotNull()
+    step = F.when(~known, "create_table").when(F.col("new_partitions") > 0, "add_partitions").otherwise("none")
+    return datasets.join(tables, ["database", "location"], "left").select(
+        "bucket", "source", "domain", "database", "table_name", "files", "formats", known.alias("known"), "new_partitions", step.alias("next_step"))
+
+
+def replayed_tables(objects: DataFrame, settings: DataFrame, catalog_tables: DataFrame, purges: DataFrame) -> DataFrame:
+    """Which tables are registered after all landings and purges in time order; ``purges`` are outcomes of cleanup lines.
+
+    A purge drops a table until a file lands after it. The table then takes all
+    its files back, since purges leave them in place.
+    """
+    table = ["database", "table_name"]
+    landed = listed_entries(objects, settings).groupBy(*table).agg(
+        F.max("modified_at").alias("landed_at"), F.count(F.lit(1)).alias("files"),
+        F.count_distinct(F.when(F.size("partition_values") > 0, F.col("pv"))).alias("partitions"))
+    purged = purges.filter(F.col("outcome").isin("dropped", "absent")).groupBy(*table).agg(F.max("modified_at").alias("purged_at"))
+    known = catalog_tables.select(*table).distinct().withColumn("_known", F.lit(True))
+    is_registered = F.coalesce(F.col("landed_at") >= F.coalesce("purged_at", "landed_at"), F.lit(False))
+    was_known = F.col("_known").isNotNull()
+    status = (F.when(is_registered, F.when(was_known, "kept").otherwise("added")).otherwise(F.when(was_known, "dropped").otherwise("absent")))
+    return landed.join(known, table, "full_outer").join(purged, table, "left").select(
+        *table, is_registered.alias("registered"), status.alias("status"), "purged_at",
+        *(F.when(is_registered, F.col(c)).otherwise(0).alias(c) for c in ("files", "partitions")))

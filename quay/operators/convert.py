@@ -18,13 +18,13 @@ import csv
 import io
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quay.functions import keys as K
 from quay.operators.classify import classify_objects
+from quay.sources.lake import filesystem_of
 from quay.sources.workbook import sheet_rows
 from quay.sources.xmldoc import to_json_document
 
@@ -74,13 +74,6 @@ def _put(fs, path: str, data: bytes) -> None:
         f.write(data)
 
 
-def filesystem_of(folder: str) -> tuple[pafs.FileSystem, str]:
-    """The file system of a folder and its path there; ``file:/x``, ``file:///x`` and ``/x`` are the same local folder."""
-    if "://" in folder and not folder.startswith("file:"):
-        return pafs.FileSystem.from_uri(folder.rstrip("/"))
-    return pafs.LocalFileSystem(), "/" + folder.removeprefix("file:").strip("/")
-
-
 def _convert(batches, lake_root: str, kind: str):
     fs, base = filesystem_of(lake_root)
     for batch in batches:

@@ -8,6 +8,8 @@ widens or gains a column, records landed earlier follow without being rewritten.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from quay.functions import keys as K
 from quay.operators.lake_replica import COPIED, copy_files
 from quay.operators.registry import TABLE
 
+RECORD_PARTITIONS = "run int, database string, table_name string"
 RECORD_SCHEMA = ("bucket string, source_key string, record_no int, input_format string, cells string, "
-                 "directories map<string,string>, run int, database string, table_name string")
+                 f"directories map<string,string>, {RECORD_PARTITIONS}")
 #: Types that cells are read as; columns of other types stay text.
 TYPED = ["bigint", "double", "boolean", "timestamp", "int", "date"]
 
@@ -47,16 +50,25 @@ def view_text(records: str, database: str, table: str, columns: list[str], types
     keys = [key for key in partition_keys if key.lower() not in columns]
     typed += [f"directories[{quoted_text(key)}] AS {quoted_name(key)}" for key in keys]
     cells = ", ".join(f"{quoted_name(name)} STRING" for name in columns) or "`_` STRING"
-    return (f"SELECT {', '.join(typed) or '1 AS `_`'} FROM (SELECT from_json(cells, {quoted_text(cells)}) AS c, directories FROM parquet.{quoted_name(records)} "
+    return (f"SELECT {', '.join(typed) or '1 AS `_`'} FROM (SELECT from_json(cells, {quoted_text(cells)}) AS c, directories FROM {records} "
             f"WHERE database = {quoted_text(database)} AND table_name = {quoted_text(table)})")
 
 
 def name_tables(spark: SparkSession, records: str, entries: DataFrame, home: str) -> None:
-    """Create or alter the catalog table of every entry; ``home`` is the folder of databases that do not exist yet."""
+    """Create or alter the catalog table of every entry.
+
+    ``records`` is the folder of all records, which becomes a table itself;
+    ``home`` is the folder of databases that do not exist yet.
+    """
     rows = entries.select(*TABLE, "columns", "types", "partition_keys").collect()  # catalog entries only, a row per table
-    for database in {r["database"] for r in rows}:
+    stored = f"landed.records_{hashlib.sha256(records.encode()).hexdigest()[:16]}"
+    for database in {"landed", *(r["database"] for r in rows)}:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)} LOCATION {quoted_text(f'{home}/{database}')}")
+    partitions = ", ".join(column.split()[0] for column in RECORD_PARTITIONS.split(", "))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} ({RECORD_SCHEMA}) USING parquet PARTITIONED BY ({partitions}) LOCATION {quoted_text(records)}")
+    spark.catalog.recoverPartitions(stored)
+    spark.catalog.refreshTable(stored)
     for r in rows:
         named = [(c, t) for c, t in zip(r["columns"], r["types"]) if c]
-        text = view_text(records, r["database"], r["table_name"], [c for c, _ in named], [t for _, t in named], r["partition_keys"] or [])
+        text = view_text(stored, r["database"], r["table_name"], [c for c, _ in named], [t for _, t in named], r["partition_keys"] or [])
         spark.sql(f"CREATE OR REPLACE VIEW {quoted_name(r['database'])}.{quoted_name(r['table_name'])} AS {text}")

@@ -32,16 +32,48 @@ def catalog_landed_files(spark: SparkSession, root: str, state: str | None = Non
     settings = bucket_settings(spark, root).persist()
     state = state or fresh_dir(spark, "catalog")
     tables, partitions = _catalog(spark, root, state)
+    changes = _apply_listing(objects, settings, tables, partitions, state)
+    objects.unpersist()
+    settings.unpersist()
+    return changes
+
+
+def _apply_listing(objects: DataFrame, settings: DataFrame, tables: DataFrame, partitions: DataFrame, state: str) -> DataFrame:
+    """Write the catalog that holds exactly what the objects feed; return the changes."""
+    spark = objects.sparkSession
     changes_dir = fresh_dir(spark, "catalog_changes")
     C.catalog_changes(objects, settings, tables, partitions).write.parquet(changes_dir)
     changes = spark.read.parquet(changes_dir)
-    new_tables, new_partitions = C.next_catalog(changes, objects, settings, tables, partitions,
-                                                F.current_timestamp())
+    new_tables, new_partitions = C.next_catalog(changes, objects, settings, tables, partitions, F.current_timestamp())
     save_state(new_tables, state, "tables")
     save_state(new_partitions, state, "partitions")
+    return changes
+
+
+def replay_catalog(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Bring the catalog up to date from the listing and the cleanup files together.
+
+    Purged tables stay away, with their partitions, until new files land. With a
+    ``state`` folder, later catalog jobs start from the catalog written here.
+    """
+    objects, settings = classified_objects(spark, root).persist(), bucket_settings(spark, root).persist()
+    state = state or fresh_dir(spark, "catalog")
+    tables, partitions = _catalog(spark, root, state)
+    purges = C.purge_outcomes(read_table(spark, root, "control_files"), tables, control_settings(spark, root))
+    out = fresh_dir(spark, "replayed_tables")
+    C.replayed_tables(objects, settings, tables, purges).write.parquet(out)
+    replayed = spark.read.parquet(out)
+    registered = replayed.filter("registered").select("database", "table_name").join(settings.select("bucket", "database"), "database")
+    _apply_listing(objects.join(registered.drop("database"), ["bucket", "table_name"], "left_semi"), settings, tables, partitions, state)
     objects.unpersist()
     settings.unpersist()
-    return changes
+    return replayed
+
+
+def discover_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed dataset and what the catalog needs for it: a new table, only its unseen partitions, or nothing."""
+    return C.discover_datasets(classified_objects(spark, root), bucket_settings(spark, root),
+                               read_table(spark, root, "catalog_tables"), read_table(spark, root, "catalog_partitions"))
 
 
 def _catalog(spark: SparkSession, root: str, state: str) -> tuple[DataFrame, DataFrame]:

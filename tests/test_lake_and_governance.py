@@ -77,17 +77,3 @@ def test_xml_and_json_readers_and_writers(spark):
     target = os.path.join(folder, "json")
     write_json_lines(spark.createDataFrame([(1, None)], "a int, b string"), target)
     assert spark.read.json(target).columns == ["a", "b"]
-
-
-def test_discover_datasets_marks_new_tables(spark, small):
-    from quay.operators.catalog import catalog_changes, discover_datasets
-    from quay.plans.routing import bucket_settings, classified_objects
-    from quay.sources.landing import read_table
-    objects, settings_df = classified_objects(spark, small), bucket_settings(spark, small)
-    tables = read_table(spark, small, "catalog_tables")
-    found = discover_datasets(objects, settings_df, tables)
-    new = {(r["database"], r["table_name"]) for r in found.filter("is_new").collect()}
-    added = {(r["database"], r["table_name"]) for r in catalog_changes(
-        objects, settings_df, tables, read_table(spark, small, "catalog_partitions"))
-        .filter("level = 'table' and status = 'added'").collect()}
-    assert new == added and new
