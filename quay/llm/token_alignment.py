@@ -31,7 +31,7 @@ SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: What the remembered parts of a worker may weigh in bytes before it starts afresh: bounds its memory, not the texts.
 MEMO_BYTES, PART_BYTES = 160_000_000, 250
 #: Characters of text that are encoded or aligned together; a longer text is handled alone.
-TOGETHER = 2_000_000
+TOGETHER = 500_000
 #: Pairs of token ids whose counts a task holds at a time. More are looked up in further passes.
 PAIRS_HELD = 4_000_000
 #: Ends between two that gallop from the start of the list; the rest start where the last of those arrived.
