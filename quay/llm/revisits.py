@@ -62,6 +62,10 @@ def latest_earlier(events: DataFrame, key: str, at: str, value: str) -> DataFram
     return null_safe_join(local, carried, ["_pid", key]).withColumn("latest", F.coalesce("_local", "_carried")).drop("_pid", "_local", "_carried")
 
 
+#: Status line of a response that holds the whole page.
+FULL_RESPONSE = r"^HTTP/[0-9.]+ +200\b"
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Every revisit of a crawl with the response that it confirms.
 
@@ -72,9 +76,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     "merged"; "changed" if the entity tags, or else the modification dates, are
     both given and differ (the revisit then keeps its own headers and has no
     body); or "no earlier response", which null URLs and times always get.
-    Records repeated under one id count once; other kinds are ignored.
+    Records repeated under one id count once; other kinds are ignored, and so are
+    responses with another status than 200, such as error pages and redirects.
     """
-    records = records.select("record_id", "kind", "url", "captured_at", "head", "body").filter("record_id is not null")
+    is_full = (F.col("kind") != "response") | F.coalesce(F.col("head").rlike(FULL_RESPONSE), F.lit(False))
+    records = records.select("record_id", "kind", "url", "captured_at", "head", "body").filter(F.col("record_id").isNotNull() & is_full)
     meta = records.select("record_id", "kind", "url", "captured_at", canonical_url(F.col("url")).alias("page"), F.unix_micros("captured_at").alias("at"),
                           F.when(F.col("kind") == "revisit", header_list(F.col("head"))).alias("fresh")).filter("kind in ('response', 'revisit')").dropDuplicates(["record_id", "kind"])
     known = meta.filter("page is not null and at is not null")

@@ -36,6 +36,16 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert resolve_revisits(spark.createDataFrame([], RECORDS)).count() == 0
 
 
+def test_error_pages_are_not_responses(spark):
+    """Made-up captures: 200, 503, 302 and one without a status line, then a revisit."""
+    rows = [record(1, "response", "http://a.org/x", 0, "a", "page")]
+    for i, head in enumerate(["HTTP/1.1 503 Busy\r\nETag: a\r\n\r\n", "HTTP/1.1 302 Found\r\n\r\n", "", None], start=2):
+        rows.append((i, "response", "http://a.org/x", START + timedelta(hours=i), head, "error", "x"))
+    rows.append(record(9, "revisit", "http://a.org/x", 20, "a"))
+    got = resolve_revisits(spark.createDataFrame(rows, RECORDS)).first()
+    assert (got.response_id, got.outcome, got.body) == (1, "merged", "page")
+
+
 def test_many_revisits_of_one_page_match_a_scan(spark):
     rows = [record(i, "response" if i % 7 == 0 else "revisit", "http://a.org/" if i % 3 else f"http://a.org/{i % 5}", i * 37 % 500, body="b" if i % 7 == 0 else None) for i in range(400)]
     got = {r.record_id: r.response_id for r in resolve_revisits(spark.createDataFrame(rows, RECORDS).repartition(7)).collect()}
