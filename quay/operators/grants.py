@@ -14,9 +14,12 @@ column masks and a row predicate, applied before any user query runs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quay.functions import keys as K
 from quay.functions.text import file_versions, numbered_lines
@@ -188,6 +191,24 @@ def table_access_matrix(catalog_tables: DataFrame, log: DataFrame, grants: DataF
     return j.select("database", F.col("catalog_name").alias("table_name"), "principal", access.alias("access"))
 
 
+def column_readers(columns: DataFrame, grants: DataFrame, log: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add to columns of catalogued tables whether their table is ``open`` to everyone, and who was granted them.
+
+    ``readers`` are the principals with a read grant on the table, on some of
+    its rows or on the column itself, sorted; empty if there are none.
+    """
+    key = [F.lower("database").alias("_db"), F.lower("table_name").alias("_table")]
+    closed = closed_tables(log, settings).select(*key).distinct().withColumn("_closed", F.lit(True))
+    read = grants.filter(F.col("permission").isin(*READ_PERMISSIONS)).select(
+        *key, "principal", F.when(F.col("scope") == "column", F.lower("item")).alias("only"))
+    named = columns.withColumns({"_db": F.lower("database"), "_table": F.lower("table_name")})
+    granted = F.col("only").isNull() | (F.col("only") == F.lower("column_name"))
+    return (named.join(read, ["_db", "_table"], "left").groupBy(*columns.columns, "_db", "_table")
+            .agg(F.array_sort(F.collect_set(F.when(granted, F.col("principal")))).alias("readers"))
+            .join(closed, ["_db", "_table"], "left")
+            .select(*columns.columns, F.col("_closed").isNull().alias("open"), "readers"))
+
+
 def catalog_columns(catalog_tables: DataFrame) -> DataFrame:
     """(database, table_name, column_name, data_type) from the catalog's column lists."""
     cols = F.from_json("columns", "array<struct<name:string,type:string>>")
@@ -277,12 +298,16 @@ class CellPolicy:
         The result is aliased, so a later filter cannot resolve a hidden column
         of the underlying table.
         """
-        cols = [F.when(self.visible(c), F.col(f"`{c}`")).alias(c) for c in self.columns]
-        any_visible = F.lit(False)
-        for c in self.columns:
-            any_visible = any_visible | self.visible(c)
         with null_on_error(df.sparkSession):
-            return df.filter(any_visible).select(*cols).alias(alias)
+            return df.filter(self.any_visible()).select(*self.cells()).alias(alias)
+
+    def cells(self) -> list[Column]:
+        """Every column where it is visible, else null."""
+        return [F.when(self.visible(c), F.col(f"`{c}`")).alias(c) for c in self.columns]
+
+    def any_visible(self) -> Column:
+        """Whether the row has a visible cell."""
+        return F.lit(False) if not self.columns else reduce(Column.__or__, map(self.visible, self.columns))
 
 
 def principal_grants(grants: DataFrame, table_name: str, principal: str) -> list:
@@ -293,6 +318,32 @@ def principal_grants(grants: DataFrame, table_name: str, principal: str) -> list
     return [r.asDict() for r in rows]
 
 
+def export_table(df: DataFrame, policies: dict[str, CellPolicy], path: str) -> DataFrame:
+    """Write what each principal may see of a table below ``path``, a folder per principal; return a summary of each.
+
+    The table is read once for all principals. ``rows`` and ``filled`` (cells
+    that are not null) are counted in the written files; ``columns`` are those
+    visible in some row.
+    """
+    spark = df.sparkSession
+    schema = T.StructType([*df.schema.fields, T.StructField("_principal", T.StringType())])
+    names = list(policies)
+    with null_on_error(spark):
+        seen = [F.when(policy.any_visible(), F.struct(*policy.cells(), F.lit(name).alias("_principal"))) for name, policy in policies.items()]
+        df.select(F.inline(F.array_compact(F.array(*seen)))).write.partitionBy("_principal").parquet(path)
+        matched = df.agg(*[F.coalesce(F.bool_or(policies[name].row), F.lit(False)) for name in names]).first()
+    filled = reduce(Column.__add__, [F.col(f"`{c}`").isNotNull().cast("bigint") for c in df.columns])
+    written = spark.read.schema(schema).parquet(path).groupBy(F.col("_principal").alias("principal")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(filled).alias("filled"))
+    visible = [(name, [c for c in df.columns if any_row or policies[name].table or c.lower() in policies[name].granted])
+               for name, any_row in zip(names, matched)]
+    columns = spark.createDataFrame(visible, "principal string, columns array<string>")
+    return columns.join(written, "principal", "left").select(
+        "principal", F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.when(F.col("rows") > 0, F.col("columns")).otherwise(F.array().cast("array<string>")).alias("columns"),
+        F.coalesce("filled", F.lit(0)).alias("filled"))
+
+
 def reference_errors(log: DataFrame, settings: DataFrame, catalog_tables: DataFrame,
                      shared_columns: DataFrame) -> DataFrame:
     """Statements naming tables or columns that do not exist, one row per problem.

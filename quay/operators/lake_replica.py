@@ -59,6 +59,13 @@ def _kind(value: Column) -> Column:
             .when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), "json").otherwise("number"))
 
 
+def cell_values(copied: DataFrame) -> DataFrame:
+    """Every cell of copied records as a row: its table, column name, text, and whether it is a JSON object or list."""
+    cells = copied.select(*TABLE, F.explode(_variants(F.col("cells"))).alias("e"))
+    return cells.select(*TABLE, F.col("e.key").alias("column_name"), F.try_variant_get("e.value", F.lit("$"), "string").alias("value"),
+                        (_kind(F.col("e.value")) == "json").alias("nested"))
+
+
 def split_fields(copied: DataFrame) -> DataFrame:
     """Per table: fields that hold several kinds of JSON value, with the type of their numbers."""
     cells = copied.filter("input_format = 'json'").select(

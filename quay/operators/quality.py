@@ -75,6 +75,18 @@ def label_columns(df: DataFrame, share: float = LABEL_SHARE) -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
+def label_values(values: DataFrame, keys: list[str], share: float = LABEL_SHARE) -> DataFrame:
+    """The same labels for columns given as rows: ``keys`` name a column, ``value`` is one of its texts.
+
+    Rows with ``nested`` true count as values that match no label. Columns without a label are left out.
+    """
+    text = F.trim("value")
+    counts = values.groupBy(*keys).agg(F.count(text).alias("_n"), *[
+        F.count_if(~F.col("nested") & text.rlike(pattern)).alias(f"_{name}") for name, pattern in LABEL_PATTERNS])
+    labels = [F.when(F.col(f"_{name}") >= F.lit(share) * F.col("_n"), F.lit(name)) for name, _ in LABEL_PATTERNS]
+    return counts.filter("_n > 0").select(*keys, F.coalesce(*labels).alias("label")).filter("label IS NOT NULL")
+
+
 def profile_and_label(df: DataFrame) -> DataFrame:
     """Exact profile plus sensitive-data label for every column."""
     return profile_columns(df, exact=True).join(label_columns(df), "column_name").select(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,16 @@ from quay.functions.text import file_versions, version_changes
 from quay.operators import grants as G
 from quay.operators.catalog import cleanup_files
 from quay.operators.classify import classify_objects
+from quay.operators.lake_replica import cell_values, copy_files
+from quay.operators.quality import label_values
 from quay.operators.query_guard import null_on_error
+from quay.operators.registry import TABLE, landed_tables, table_files
 from quay.operators.settings import resolve_bucket_settings
 from quay.operators.subscriptions import subscriber_messages
 from quay.plans.routing import control_settings as bucket_settings
 from quay.plans.routing import settings_tables
 from quay.session import fresh_dir
+from quay.sources.catalog_state import load_state, save_state
 from quay.sources.landing import read_table
 from quay.sources.notifications import decode_notifications
 
@@ -161,3 +167,43 @@ def notify_subscribers(spark: SparkSession, root: str, publish: Callable[[DataFr
     else:
         messages.write.json(f"{out}/messages")
     return rows
+
+
+def export_granted_tables(spark: SparkSession, root: str, exports: str | None = None) -> DataFrame:
+    """Export to each principal the cells of every shared table that it may read, as files of its own.
+
+    With an ``exports`` folder, each run adds its files there and then a new
+    ``index``, which names the current folder of every principal and table. So
+    a stopped run leaves the last exports in force, and those without a grant
+    are no longer named. Folders of earlier runs stay until storage expires them.
+    """
+    exports = exports or fresh_dir(spark, "exports")
+    readable = grants_of(spark, root).filter(F.col("permission").isin(*G.READ_PERMISSIONS) & F.col("table_name").isin(*SHARED_TABLES))
+    allowed: dict[str, dict[str, list]] = {}
+    for g in readable.select("table_name", "principal", "scope", "item").distinct().collect():  # grants in force only
+        allowed.setdefault(g["table_name"], {}).setdefault(g["principal"], []).append(g)
+    summaries = [spark.createDataFrame([], "table_name string, principal string, rows bigint, columns array<string>, filled bigint, path string")]
+    run = uuid.uuid4().hex[:12]
+    for name, grants in sorted(allowed.items()):
+        table = read_table(spark, root, name)
+        path = f"{exports}/{name}/{run}"
+        summary = G.export_table(table, {principal: G.CellPolicy(table, mine) for principal, mine in grants.items()}, path)
+        summaries.append(summary.withColumns({"table_name": F.lit(name), "path": F.lit(path)}))
+    save_state(reduce(DataFrame.unionByName, summaries).coalesce(1), exports, "index")
+    return load_state(spark, exports, "index", summaries[0]).select("principal", "table_name", "rows", "columns", "filled")
+
+
+def personal_data_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Landed columns that hold personal data, whether everyone can read them, and who was granted them."""
+    bodies, catalog = read_table(spark, root, "file_bodies"), read_table(spark, root, "catalog_tables")
+    settings = resolve_bucket_settings(bodies, *settings_tables(spark, root))
+    out = fresh_dir(spark, "personal_data")
+    feeding = table_files(bodies, settings, catalog).select("bucket", "key", *TABLE, F.col("extension").alias("input_format")).distinct()
+    records, _ = copy_files(bodies, feeding)
+    label_values(cell_values(records), [*TABLE, "column_name"]).write.parquet(f"{out}/labels")
+    registered = landed_tables(bodies, settings, catalog).select(*TABLE, F.inline(F.arrays_zip(F.col("columns").alias("column_name"), F.col("types").alias("type"))))
+    texts = registered.filter("type = 'string'").drop("type")
+    labels = spark.read.parquet(f"{out}/labels").join(texts, [*TABLE, "column_name"])
+    log = statement_log(spark, root)
+    G.column_readers(labels, grants_of(spark, root, log), log, bucket_settings(spark, root)).write.parquet(f"{out}/exposure")
+    return spark.read.parquet(f"{out}/exposure").select(*TABLE, "column_name", "label", "open", "readers")
