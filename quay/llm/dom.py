@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -22,6 +23,17 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "option": {"option"}, "optgroup": {"option", "optgroup"}, "tbody": {"thead", "tbody", "tr", "td", "th"}, "tfoot": {"thead", "tbody", "tr", "td", "th"}}
 CONTAINERS = frozenset("ul ol dl table".split()) | SILENT
 
+#: Kinds of open elements that a later tag looks for: containers, those whose content cannot end what is around them, and blocks.
+CONTAINER, BARRIER, BLOCK = "#container", "#barrier", "#block"
+
+
+@lru_cache(1_000)
+def kinds_of(tag: str) -> tuple[str, ...]:
+    """The kinds that a tag's elements are of."""
+    kinds = ((CONTAINER, tag in CONTAINERS), (BARRIER, tag in CLOSED), (BLOCK, tag not in INLINE))
+    return tuple(kind for kind, holds in kinds if holds)
+
+
 TAG_GROUPS = ["#text", "nav", "header", "footer", "aside", "form fieldset dialog", "article main", "h1 h2 h3 h4 h5 h6",
               "p blockquote pre figure figcaption", "ul ol li dl dt dd menu", "table thead tbody tfoot tr td th", "div section center body"]
 TAG_GROUP = {tag: i for i, tags in enumerate(TAG_GROUPS) for tag in tags.split()}
@@ -58,6 +70,7 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.group, self.bits, self.texts, self.linked = [-1], [TAG_GROUP["body"]], [0], [""], [0]
         self.open: list[tuple[str, int]] = [("body", 0)]  # open elements and the block each belongs to
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` elements of each tag and kind are, the innermost last
         self.run: list[str] = []
         self.hidden = 0  # place in ``open`` of the outermost element whose text does not count, if any
         self.link_depth = self.link_chars = 0
@@ -97,22 +110,30 @@ class Blocks(HTMLParser):
             self.hidden = len(self.open)
         if self.hidden or tag in INLINE:
             self.link_depth += tag == "a"
-            self.open.append((tag, self.open[-1][1]))
+            self.enter(tag, self.open[-1][1])
             return
         bits = 0
         for key, value in attrs:
             if value and key in ("class", "id", "role"):
                 bits |= attribute_bits(value)
-        self.open.append((tag, self.add(self.open[-1][1], TAG_GROUP.get(tag, TAG_GROUP["div"]), bits)))
+        self.enter(tag, self.add(self.open[-1][1], TAG_GROUP.get(tag, TAG_GROUP["div"]), bits))
+
+    def enter(self, tag: str, block: int) -> None:
+        for name in (tag, *kinds_of(tag)):
+            self.places[name].append(len(self.open))
+        self.open.append((tag, block))
+
+    def innermost(self, name: str) -> int:
+        """Place of the innermost open element of a tag or kind, 0 if there is none."""
+        places = self.places[name]
+        return places[-1] if places else 0
 
     def end_open(self, tag: str) -> None:
         """Close what a block's start tag ends: a paragraph, or the previous item, row or cell."""
         ends = ENDS.get(tag, set()) | {"p"}
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] in CONTAINERS:
-                break
-            if self.open[i][0] in ends:
-                self.leave(i)
+        container = self.innermost(CONTAINER)
+        while (place := max(map(self.innermost, ends))) > container:
+            self.leave(place)
 
     def leave(self, to: int) -> None:
         """Close an open element and all in it; the end of a block ends its text."""
@@ -121,20 +142,20 @@ class Blocks(HTMLParser):
         if to <= self.hidden:
             self.hidden = 0
         self.link_depth -= sum(tag == "a" for tag, _ in self.open[to:])
+        for tag, _ in self.open[to:]:
+            for name in (tag, *kinds_of(tag)):
+                self.places[name].pop()
         del self.open[to:]
 
     def handle_endtag(self, tag: str) -> None:
         if self.open[-1][0] in RAW and tag != self.open[-1][0]:
             return
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                self.leave(i)
-                return
-            if self.open[i][0] in CLOSED or tag in INLINE and self.open[i][0] not in INLINE:
-                return  # an inline end tag does not reach out of its block
+        place = self.innermost(tag)
+        if place and place >= self.innermost(BLOCK if tag in INLINE else BARRIER):  # an inline end tag does not reach out of its block
+            self.leave(place)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in FOREIGN and not (self.hidden and any(t in FOREIGN for t, _ in self.open[self.hidden:])):
+        if tag not in FOREIGN and not (self.hidden and max(map(self.innermost, FOREIGN)) >= self.hidden):
             self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
     def handle_data(self, data: str) -> None:
@@ -163,16 +184,12 @@ def page_features(pages: list[Blocks]) -> np.ndarray:
     stops = np.array([t.count(". ") + t.count(", ") + t.endswith(".") for p in pages for t in p.texts], float)
     n = len(parent)
 
-    depth, above_bits, above_tags, up = np.zeros(n), np.zeros(n, np.int64), np.zeros(n, np.int64), parent.copy()
-    tag_bit = 1 << group
-    while True:  # one step up per round, for all nodes at once
-        moving = depth_step = up != np.repeat(roots, np.diff(offsets))
-        above_bits |= np.where(moving, bits[up], 0)
-        above_tags |= np.where(moving, tag_bit[up], 0)
-        depth += depth_step
-        if not moving.any():
-            break
-        up = parent[up]
+    up, tops = parent, np.repeat(roots, np.diff(offsets))
+    below = up != tops
+    depth, above_bits, above_tags = below.astype(float), np.where(below, bits[up], 0), np.where(below, 1 << group[up], 0)
+    while (up != tops).any():  # each round doubles how many ancestors a node has heard from
+        depth, above_bits, above_tags = depth + depth[up], above_bits | above_bits[up], above_tags | above_tags[up]
+        up = up[up]
 
     inner = np.ones(n) * (group == 0)
     totals = np.column_stack([chars, linked, stops, inner, np.ones(n)])

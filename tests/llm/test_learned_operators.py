@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
 from quay.llm.main_text import chosen_texts, extract_main_text, train_judge
-from quay.llm.dom import Blocks, page_features
+from quay.llm.dom import ATTRIBUTE_GROUPS, TAG_GROUPS, Blocks, page_features
 from quay.llm.page_layouts import MARK, training_pages
 from quay.llm.quality_model import isotonic, score_quality
 from tests.llm.conftest import ODD_ROWS
@@ -41,6 +42,30 @@ def test_text_after_elements_without_an_end_tag():
     assert texts("<div><button>no</div>One<select><option>no<option>no</select> two<template></div>no</template> three") == ["One two three"]
 
 
+def test_deep_pages_take_time_in_proportion_to_their_length():
+    deep = {"<div>" * 100_000 + "end": ["end"], "<div></i></p></q>" * 100_000 + "end": ["end"], "<table><tr><td>" * 50_000 + "end": ["end"],
+            "<p><b>" * 100_000 + "end": ["end"], "<svg>" + "<g/>" * 100_000 + "</svg>end": ["end"]}
+    start = time.monotonic()
+    pages = [Blocks(html) for html in deep]
+    features = page_features(pages)
+    assert time.monotonic() - start < 120  # a search through all open elements per tag takes an hour
+    assert [[t for t in page.texts if t] for page in pages] == list(deep.values()) and len(features) == sum(len(p.parent) for p in pages)
+
+
+def test_nodes_know_all_their_ancestors():
+    page = Blocks("<nav class=menu><ul><li>a<li id=story><div class=ad><p>b</p></div></ul></nav><article><p>c<section class=ad>d")
+    features = page_features([Blocks("x<p>y"), page, Blocks("")])[4:-1]
+    assert len(features) == len(page.parent)
+    for node, row in enumerate(features):
+        above, up = [], page.parent[node]
+        while up > 0:
+            above.append(up)
+            up = page.parent[up]
+        bits = [any(page.bits[i] >> b & 1 for i in above) for b in range(len(ATTRIBUTE_GROUPS))]
+        first = len(TAG_GROUPS)
+        assert row[first + 1:first + 2 * len(bits):2].tolist() == bits and len(above) in row
+
+
 def test_main_text_on_unseen_layouts():
     pages = [Blocks(html) for html in training_pages(3_000)[2_700:]]
     log_odds = train_judge().log_odds(page_features(pages))
