@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from quay.functions import keys as K
 from quay.operators.classify import classify_objects
+from quay.operators.compact import read_bodies
 from quay.sources.lake import filesystem_of
 from quay.sources.workbook import sheet_rows
 from quay.sources.xmldoc import to_json_document
@@ -120,3 +121,24 @@ def convert_files(file_bodies: DataFrame, lake_root: str, converter: str) -> Dat
     """Convert every file routed to ``converter`` ('excel' or 'xml') under ``lake_root``; one outcome per file."""
     inputs = conversion_inputs(file_bodies, converter)
     return inputs.mapInArrow(lambda it: _convert(it, lake_root, converter), OUTCOME_SCHEMA)
+
+
+def converted_arrivals(file_bodies: DataFrame, lake_root: str, outcomes: str) -> DataFrame:
+    """Convert every workbook and document under ``lake_root``; return the written files as newly landed ones.
+
+    An arrival has its original's bucket and time. Where originals give the
+    same key, the latest counts, and is written again after the others.
+    ``outcomes`` is a folder for what became of each original.
+    """
+    spark, original = file_bodies.sparkSession, ["bucket", "key"]
+    for converter in ("excel", "xml"):
+        convert_files(file_bodies, lake_root, converter).write.parquet(f"{outcomes}/converter={converter}")
+    done = spark.read.schema(OUTCOME_SCHEMA).parquet(outcomes).filter("status = 'converted'").select(*original, "output_key")
+    times = done.join(file_bodies.select(*original, "modified_at").distinct(), original)
+    arrivals = times.groupBy("bucket", "output_key").agg(F.max(F.struct("modified_at", "key")).alias("last"), F.count(F.lit(1)).alias("n"))
+    contested = file_bodies.join(arrivals.filter("n > 1").select("bucket", "last.key"), original, "left_semi")
+    for converter in ("excel", "xml"):
+        convert_files(contested, lake_root, converter).write.parquet(f"{outcomes}-again/converter={converter}")
+    written = arrivals.select("bucket", F.col("output_key").alias("key"), "last.modified_at",
+                              F.when(F.col("output_key").endswith(".csv"), "|").alias("delimiter"))
+    return read_bodies(written, lake_root)

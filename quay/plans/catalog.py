@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quay.operators import catalog as C
+from quay.operators.compact import record_cells
+from quay.operators.convert import converted_arrivals
 from quay.operators.datasets import csv_files
 from quay.operators.lineage import lineage_groups
 from quay.operators.listing import landing_summary
@@ -89,8 +91,11 @@ def register_landed_tables(spark: SparkSession, root: str, state: str | None = N
     ``state`` folder, the run starts from the catalog that the last run left
     there, so one without new files changes nothing.
     """
-    bodies = read_table(spark, root, "file_bodies")
-    state = state or fresh_dir(spark, "catalog")
+    return _register(spark, root, read_table(spark, root, "file_bodies"), state or fresh_dir(spark, "catalog"))
+
+
+def _register(spark: SparkSession, root: str, bodies: DataFrame, state: str) -> DataFrame:
+    """Catalog entries of the tables that files feed, after they were created or altered under their names."""
     before, _ = _catalog(spark, root, state)
     out = fresh_dir(spark, "landed_tables")
     settings = resolve_bucket_settings(bodies, *settings_tables(spark, root)).persist()
@@ -117,6 +122,28 @@ def _add_records(bodies: DataFrame, files: DataFrame, records: str) -> None:
     feeding.unpersist()
 
 
+def register_converted_tables(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Convert landed workbooks and documents, take the outputs in as new files, and register their tables and partitions.
+
+    Afterwards ``spark.table("database.table")`` reads each by name. With a
+    ``state`` folder, the run starts from the catalog that the last run left there.
+    """
+    state, out = state or fresh_dir(spark, "catalog"), fresh_dir(spark, "converted")
+    before, partitions = _catalog(spark, root, state)
+    converted_arrivals(read_table(spark, root, "file_bodies"), f"{out}/lake", f"{out}/outcomes").write.parquet(f"{out}/arrivals")
+    arrivals = spark.read.parquet(f"{out}/arrivals")
+    settings = resolve_bucket_settings(arrivals, *settings_tables(spark, root))
+    table_files(arrivals, settings, before).select("bucket", "key", *TABLE, "extension").write.parquet(f"{out}/feeding")
+    tables = _register(spark, root, arrivals, state)
+    _add_partitions(arrivals, load_state(spark, state, "tables", before), partitions, state)
+
+    feeding = spark.read.parquet(f"{out}/feeding")
+    records = record_cells(arrivals.join(feeding, ["bucket", "key"])).groupBy("bucket", "key").agg(F.count(F.lit(1)).alias("records"))
+    counts = feeding.join(records, ["bucket", "key"], "left").groupBy(*TABLE).agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("records"), F.lit(0)).alias("records"))
+    return tables.join(counts, TABLE).select(*TABLE, "location", "input_format", "columns", "partition_keys", "created", "files", "records")
+
+
 LANDED_SQL = """
 SELECT s.year, s.month, s.status, count(*) AS orders, count(DISTINCT s.customer_id) AS customers, max(c.n) AS contacts
 FROM {orders} s LEFT JOIN (SELECT year, month, count(email) AS n FROM {contacts} GROUP BY year, month) c
@@ -152,9 +179,14 @@ def add_table_partitions(spark: SparkSession, root: str, state: str | None = Non
     left there, so a second run adds nothing.
     """
     state = state or fresh_dir(spark, "catalog")
-    tables, known = _catalog(spark, root, state)
+    return _add_partitions(read_table(spark, root, "landed_objects"), *_catalog(spark, root, state), state)
+
+
+def _add_partitions(objects: DataFrame, tables: DataFrame, known: DataFrame, state: str) -> DataFrame:
+    """Write the partition list with those that objects landed in; return the unseen ones."""
+    spark = objects.sparkSession
     out = fresh_dir(spark, "added_partitions")
-    unseen_partitions(read_table(spark, root, "landed_objects"), tables, known).write.parquet(out)
+    unseen_partitions(objects, tables, known).write.parquet(out)
     found = spark.read.parquet(out)
     added = found.filter("registered").withColumns({"partition_values": F.to_json("partition_values"),
                                                     "registered_at": F.current_timestamp()})
