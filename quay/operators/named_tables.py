@@ -72,3 +72,10 @@ def name_tables(spark: SparkSession, records: str, entries: DataFrame, home: str
         named = [(c, t) for c, t in zip(r["columns"], r["types"]) if c]
         text = view_text(stored, r["database"], r["table_name"], [c for c, _ in named], [t for _, t in named], r["partition_keys"] or [])
         spark.sql(f"CREATE OR REPLACE VIEW {quoted_name(r['database'])}.{quoted_name(r['table_name'])} AS {text}")
+
+
+def forget_tables(spark: SparkSession, tables: DataFrame) -> None:
+    """Drop the names of tables that left the catalog; their records and files stay."""
+    for r in tables.select(*TABLE).distinct().collect():  # catalog entries only, a row per table
+        if spark.catalog.databaseExists(quoted_name(r["database"])):
+            spark.sql(f"DROP VIEW IF EXISTS {quoted_name(r['database'])}.{quoted_name(r['table_name'])}")

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 def publish_table(df: DataFrame, path: str, table: str, partition_by: list[str]) -> DataFrame:
     """Write ``df`` under ``path`` partitioned by ``partition_by``; register it as ``table``; read it back.
 
-    Rows are clustered by the partition columns first, so each partition
-    folder gets one file instead of one per task.
+    Rows are clustered by the partition columns first, so a small partition
+    folder gets one file instead of one per task. Adaptive execution splits a
+    large partition over several tasks and files.
     """
     spark = df.sparkSession
-    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     keys = ", ".join(f"`{c}`" for c in partition_by)

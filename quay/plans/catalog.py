@@ -11,7 +11,7 @@ from quay.operators.convert import converted_arrivals
 from quay.operators.datasets import csv_files
 from quay.operators.lineage import lineage_groups
 from quay.operators.listing import landing_summary
-from quay.operators.named_tables import RECORD_SCHEMA, landed_records, name_tables, quoted_name
+from quay.operators.named_tables import RECORD_SCHEMA, forget_tables, landed_records, name_tables, quoted_name
 from quay.operators.publish import publish_table, table_name_for
 from quay.operators.registry import TABLE, landed_tables, table_files, unseen_partitions, with_registered
 from quay.operators.sales import SALES_KEY, daily_sales, latest_orders
@@ -194,15 +194,29 @@ def _add_partitions(objects: DataFrame, tables: DataFrame, known: DataFrame, sta
     return found
 
 
-def purge_datasets(spark: SparkSession, root: str) -> DataFrame:
-    """Apply every cleanup file: drop registrations, keep files, record each line's outcome."""
-    tables = read_table(spark, root, "catalog_tables")
-    outcomes = C.purge_outcomes(read_table(spark, root, "control_files"), tables, control_settings(spark, root))
+def purge_datasets(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Apply every cleanup file: drop registrations and their partitions, keep files, return each line's outcome.
+
+    With a ``state`` folder, the run starts from the catalog that the last run
+    left there and applies only versions of cleanup files that no earlier run
+    has applied, so a dataset that landed again after its purge stays.
+    """
+    named, state = state is not None, state or fresh_dir(spark, "catalog")
+    tables, partitions = _catalog(spark, root, state)
+    version = ["bucket", "key", "modified_at", "body_hash"]
+    control = C.cleanup_files(read_table(spark, root, "control_files")).withColumn("body_hash", F.xxhash64("body"))
+    if last_run(spark, state, "applied_cleanups"):
+        control = control.join(spark.read.parquet(f"{state}/applied_cleanups").select(*version), version, "left_anti")
     out = fresh_dir(spark, "purge")
-    outcomes.write.parquet(f"{out}/outcomes")
+    C.purge_outcomes(control.drop("body_hash"), tables, control_settings(spark, root)).write.parquet(f"{out}/outcomes")
+    control.select(*version).distinct().write.parquet(f"{out}/versions")
     outcomes = spark.read.parquet(f"{out}/outcomes")
-    dropped = outcomes.filter(F.col("outcome") == "dropped").select("database", "table_name")
-    tables.join(dropped, ["database", "table_name"], "left_anti").write.parquet(f"{out}/tables")
+    dropped = outcomes.filter(F.col("outcome") == "dropped").select(*TABLE)
+    save_state(tables.join(dropped, TABLE, "left_anti"), state, "tables")
+    save_state(partitions.join(dropped, TABLE, "left_anti"), state, "partitions")
+    if named:
+        forget_tables(spark, dropped)
+    save_state(spark.read.parquet(f"{out}/versions"), state, "applied_cleanups")
     return outcomes
 
 
