@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quay.llm.words import hash_words
+from quay.session import shared_root
 
 #: Words of the documents that share one suffix array; a longer document has its own.
 SHARD_WORDS = 1_000_000
-#: Characters of benchmark text held by the tasks at a time. More is searched in further passes.
-BLOCK_CHARS = 32_000_000
+#: Benchmark words held by a task at a time, unless one item has more. The rest is searched in further passes.
+BLOCK_WORDS = 2_000_000
 #: Letters and digits of ASCII in lower case, bytes of all other characters; the rest parts words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 MATCHES = "array<struct<item_id:string,start:bigint,length:bigint>>"
@@ -55,17 +56,19 @@ def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
 
 
 class Passages:
-    """All windows of a block of benchmark items, ready to be searched."""
-
-    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
-        found, self.ids, self.window = [], [i for i, _ in items], window
-        for n, (_, text) in enumerate(items):
-            words = item_words(text)
-            size = min(window, len(words))
-            for at in range(len(words) - size + 1 if size else 0):
-                found.append((n, at, size, np.pad(words[at:at + size], (0, window - size))))
-        self.item, self.at, self.size = (np.array([f[i] for f in found], np.int64) for i in range(3))
-        self.words = np.array([f[3] for f in found], np.uint64).reshape(-1, window)
+    """All windows of a block of benchmark items, given as (id, hashed words), ready to be searched."""
+
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int):
+        self.ids, self.window = [i for i, _ in items], window
+        texts, gap = [np.frombuffer(words, np.uint64) for _, words in items], np.zeros(window, np.uint64)
+        sizes = np.array([len(t) for t in texts], np.int64)
+        counts = np.where(sizes > 0, np.maximum(sizes - window, 0) + 1, 0)
+        self.item = np.repeat(np.arange(len(texts)), counts)
+        self.at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.size = np.minimum(sizes, window)[self.item]
+        # the items' words lie end to end, and each window is a place among them
+        self.words = np.concatenate([part for t in texts for part in (t, gap)] or [gap])
+        self.place = (np.cumsum(sizes + window) - sizes - window)[self.item] + self.at
 
     def bound(self, text: np.ndarray, order: np.ndarray, past_equal: bool) -> np.ndarray:
         """Per window, how many suffixes come before it, or before or with it, by binary search."""
@@ -79,9 +82,9 @@ class Passages:
                 undecided &= i < self.size
                 if not undecided.any():
                     break
-                here = text[start + i]  # the text is padded by a window of zeros
-                before = np.where(undecided & (here != self.words[:, i]), here < self.words[:, i], before)
-                undecided &= here == self.words[:, i]
+                here, wanted = text[start + i], self.words[self.place + i]  # both are padded by a window of zeros
+                before = np.where(undecided & (here != wanted), here < wanted, before)
+                undecided &= here == wanted
             low, high = np.where(live & before, middle + 1, low), np.where(live & ~before, middle, high)
         return low
 
@@ -163,30 +166,41 @@ def find_passages(texts: DataFrame, benchmark: DataFrame, keep: Sequence[str] =
     (item, first word, length in words), which replace columns of these names. Null texts have no words; an item
     without an id still matches, under a null id. Repeated rows give a row each.
 
-    The benchmark reaches the tasks in blocks of bounded size, one pass over the
-    documents for each block; documents are never shuffled.
+    The benchmark's words are hashed once and reach the tasks in blocks of bounded
+    size, one pass over the documents for each block. Between passes the rows are
+    checkpointed, so tasks hold one block at a time; documents are never shuffled.
     """
     spark = texts.sparkSession
-    items = benchmark.select(F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).alias("text")).distinct()
+    items = (benchmark.select(F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).alias("text")).distinct()
+             .mapInArrow(_item_batches, "id string, words binary"))
     rows = texts.select(F.struct(*keep).alias("row"), F.col(text_col).alias("text"),
                         F.lit(0).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_hit"),
                         F.array().cast(MATCHES).alias("matches"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-    for block in _blocks(items):
+    for n, block in enumerate(_blocks(items)):
+        if n:
+            shared_root(spark)
+            rows = rows.checkpoint()
         rows = rows.mapInArrow(partial(_search_batches, block=spark.sparkContext.broadcast(block), window=window), schema)
     found = ["n_words", "n_hit", "matches"]
     return rows.select(*(F.col("row")[c].alias(c) for c in keep if c not in found), *found)
 
 
+def _item_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = [item_words(text.as_py()).tobytes() for text in batch.column("text")]
+        yield pa.record_batch([batch.column("id"), pa.array(words, pa.binary())], ["id", "words"])
+
+
 def _blocks(items: DataFrame) -> Iterator[list[tuple]]:
-    """All items in lists of at most ``BLOCK_CHARS`` characters, one item at least; an empty list if there are none."""
+    """All items with words in lists of at most ``BLOCK_WORDS`` words, one item at least; an empty list if there are none."""
     block, size, any_yet = [], 0, False
-    for row in items.toLocalIterator():
-        length = len(row["text"] or "")
-        if block and size + length > BLOCK_CHARS:
+    for row in items.filter(F.length("words") > 0).toLocalIterator():
+        length = len(row["words"]) // 8
+        if block and size + length > BLOCK_WORDS:
             yield block
             block, size, any_yet = [], 0, True
-        block.append((row["id"], row["text"]))
+        block.append((row["id"], bytes(row["words"])))
         size += length
     if block or not any_yet:
         yield block

@@ -125,8 +125,8 @@ def benchmark_case():
 def test_passages_match_brute_force(spark, texts, monkeypatch):
     docs, items = benchmark_case()
     benchmark = spark.createDataFrame([(i, t, 1) for i, t in items], "item_id bigint, text string, doc_id int")
-    for block in (decontaminate.BLOCK_CHARS, 40):  # all items at once, then a few at a time
-        monkeypatch.setattr(decontaminate, "BLOCK_CHARS", block)
+    for block in (decontaminate.BLOCK_WORDS, 40):  # all items at once, then a few at a time
+        monkeypatch.setattr(decontaminate, "BLOCK_WORDS", block)
         got = passage_report(find_passages(texts(docs), benchmark)).collect()
         assert sorted(((r.doc_id, r.n_words, r.n_hit, r.n_items, r.contaminated) for r in got), key=str) == expected_report(docs, items)
     assert find_passages(texts(docs), benchmark.limit(0)).filter("n_hit > 0").count() == 0
