@@ -7,7 +7,8 @@
    the places. Bands of the signature join classes into candidate families.
 3. Inside a family the exact overlaps are computed in blocks of bounded size,
    until every pair of classes is known to be linked, to be connected anyway,
-   or not to be alike.
+   or not to be alike. The blocks of a large family first meet a few leaders
+   only, which connects nearly all copies; what stays apart then meets all.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quay.operators.components import components
@@ -31,6 +32,8 @@ BANDS, ROWS = 32, 5
 CIRCLE_BITS = 20
 #: Shingles of one block of a family. Larger families are compared block by block.
 BLOCK_SHINGLES = 250_000
+#: Classes of a large family that every block meets first, about.
+LEADERS = 16
 SEED = 7
 
 
@@ -73,8 +76,8 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
 def _set_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [text_set(text.as_py(), size).tobytes() for text in batch.column("text")]
-        yield pa.record_batch([batch.column("family"), batch.column("node"), batch.column("blocks"), pa.array(sets, pa.binary())],
-                              ["family", "node", "blocks", "members"])
+        yield pa.record_batch([batch.column("family"), batch.column("node"), batch.column("groups"), pa.array(sets, pa.binary())],
+                              ["family", "node", "groups", "members"])
 
 
 def linked_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -153,29 +156,60 @@ def _with_chosen(texts: DataFrame, id_col: str, text_col: str, size: int, percen
     hubs = banded.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub != last").select("key", "hub")
     families = components(banded.join(hubs, "key").filter("node != hub").select("node", "hub"), "node", "hub").withColumnRenamed("root", "family")
 
-    links = _confirmed_links(rows, sketches, families, size, percent)
-    roots = components(links)
+    roots = _confirmed_components(rows, sketches, families, size, percent)
     own = classes.select("node", "copy")
     least = roots.join(own, "node").groupBy("root").agg(F.min("copy").alias("least"))
     chosen = own.join(roots.join(least, "root").select("node", "least"), "node", "left").select("node", F.coalesce("least", "copy").alias("chosen"))
     return sketches.select("id", "text_hash", "n_shingles", "node").join(chosen, "node", "left").drop("node")
 
 
-def _confirmed_links(rows: DataFrame, sketches: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between classes, confirmed on the full sets of one document of each class."""
+def _confirmed_components(rows: DataFrame, sketches: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node`` and ``root`` of connected classes; links are confirmed on the full sets of one document of each class.
+
+    A family of one block is compared at once. In a larger one, each block is
+    first compared within itself and with the family's leaders. Classes outside
+    the family's largest component so far are then compared with all of it, so
+    every pair of classes that is not connected by then meets in some group.
+    """
     members = sketches.join(families, "node").groupBy("node", "family").agg(F.min(F.struct("id", "text_hash")).alias("copy"), F.first("n_shingles").alias("n_shingles"))
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    chosen = members.join(blocks, "family").select("copy", "family", "node", "blocks")
+    blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int")
+    sizes = members.groupBy("family").agg(blocks.alias("blocks"), F.ceil(F.count("*") / LEADERS).alias("leader_every"))
+    placed = members.join(sizes, "family").withColumns({
+        "block": _share("node", 0, "blocks"), "leads": _share("node", 1, "leader_every") == 0}).checkpoint()
+
+    def pairs(firsts: Column, second: Column) -> Column:
+        return F.transform(firsts, lambda first: F.struct(first.alias("i"), second.alias("j")))
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    met = F.when(F.col("leads"), everywhere).otherwise(F.array("block"))
+    roots = components(_links(rows, placed.withColumn("groups", pairs(met, F.lit(0))), size, percent))
+    large = placed.filter("blocks > 1")
+    if large.isEmpty():
+        return roots
+
+    rooted = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    largest = rooted.groupBy("family", "root").count().groupBy("family").agg(F.max(F.struct("count", "root")).alias("largest"))
+    rooted = rooted.join(largest, "family").withColumn("apart", F.col("root") != F.col("largest.root"))
+    rest = rooted.filter("apart").groupBy("family").agg(blocks.alias("rest_blocks"))
+    # a class apart meets all blocks, and every class meets all blocks of classes apart
+    as_apart = F.transform(everywhere, lambda block: F.struct(F.col("rest_block").alias("i"), block.alias("j")))
+    groups = F.array_union(pairs(F.sequence(F.lit(0), F.col("rest_blocks") - 1), F.col("block")),
+                           F.when(F.col("apart"), as_apart).otherwise(F.array().cast("array<struct<i:int,j:int>>")))
+    meeting = rooted.join(rest, "family").withColumn("rest_block", _share("node", 2, "rest_blocks")).withColumn("groups", groups)
+    return components(roots.select("node", "root").union(_links(rows, meeting, size, percent)), "node", "root")
+
+
+def _share(col: str, salt: int, parts: str) -> Column:
+    """Which of so many equal parts a value falls into, independently for each ``salt``."""
+    return F.pmod(F.xxhash64(col, F.lit(salt)), F.col(parts)).cast("int")
+
+
+def _links(rows: DataFrame, chosen: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between classes of a family that share one of their ``groups``."""
     same = (rows["text_hash"] == chosen["copy.text_hash"]) & rows["id"].eqNullSafe(chosen["copy.id"])
-    sets = rows.join(chosen, same).select("family", "node", "blocks", "text") \
-        .mapInArrow(partial(_set_batches, size=size), "family binary, node binary, blocks int, members binary")
+    sets = rows.join(chosen, same).select("family", "node", "groups", "text") \
+        .mapInArrow(partial(_set_batches, size=size), "family binary, node binary, groups array<struct<i:int,j:int>>, members binary")
 
     def link_block(group: pa.Table) -> pa.Table:
         return _link_block(group, percent)
-
-    # a class in block i meets those of block j in the group (i, j), i <= j
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != own))
-    return (sets.withColumn("other", F.explode(others))
-            .groupBy("family", F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"))
-            .applyInArrow(link_block, "a binary, b binary"))
+    return (sets.select("family", "node", "members", F.explode("groups").alias("group"))
+            .groupBy("family", "group").applyInArrow(link_block, "a binary, b binary"))

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from quay.llm import decontaminate, near_duplicates as near
 from quay.operators.components import components
@@ -54,8 +55,10 @@ def test_near_duplicates_match_all_pairs(texts):
     assert len(got) == len(rows) and all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
-def test_large_families_are_compared_block_by_block(texts, monkeypatch):
+@pytest.mark.parametrize("leaders", [1, 16])
+def test_large_families_are_compared_block_by_block(texts, monkeypatch, leaders):
     monkeypatch.setattr(near, "BLOCK_SHINGLES", 300)
+    monkeypatch.setattr(near, "LEADERS", leaders)
     rows = family_rows(5)
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in near.near_duplicates(texts(rows), size=4).collect()} == expected_components(rows)
 
