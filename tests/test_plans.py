@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from quay.plans import access, datasets, reports, routing
+from quay.sources.jsonlines import json_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -46,3 +47,11 @@ def test_dataset_read_pushes_bucket_filter(spark, small):
     text = plan_text(datasets.read_landed_dataset(spark, small))
     assert "EqualTo(bucket,fin-eu-s3-west-raw)" in text
     assert "MapInArrow" in text
+
+
+def test_lines_do_not_check_their_whole_file_again(spark, small):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        json_lines(spark.read.parquet(f"{small}/file_bodies.parquet")).explain()
+    per_line, _, per_file = out.getvalue().partition("Generate")
+    assert "isValid()" in per_file and "isValid()" not in per_line
