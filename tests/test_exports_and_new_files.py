@@ -6,7 +6,9 @@ import datetime as dt
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
+from quay.operators.grants import unsorted_partitions
 from quay.plans.access import export_granted_tables, personal_data_exposure
 from quay.sources.catalog_state import load_state
 from quay.streaming import new_files
@@ -101,3 +103,15 @@ def test_runs_read_new_files_once(spark, tmp_path, monkeypatch, kind):
     monkeypatch.setattr(new_files, "write_batch", write)
     assert read() == [(*ROWS[4], "2024", 2), (6, None, None, "2024", 2)]
     assert read() == []
+
+
+def test_exports_are_written_without_sorting(spark, tmp_path):
+    """A sort by principal would put all exported rows on disk a second time."""
+    spark.range(3).withColumn("_principal", F.lit("ann")).write.partitionBy("_principal").saveAsTable("exports_of_test", path=f"{tmp_path}/t")
+    insert = "EXPLAIN INSERT INTO exports_of_test SELECT id, concat('a', id) FROM range(3)"
+    try:
+        with unsorted_partitions(spark):
+            assert "Sort" not in spark.sql(insert).first().plan
+        assert "Sort" in spark.sql(insert).first().plan
+    finally:
+        spark.sql("DROP TABLE exports_of_test")
