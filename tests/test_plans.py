@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+from quay.operators.grants import statement_tuples
+from quay.operators.subscriptions import subscriber_messages
 from quay.plans import access, datasets, reports, routing
 from quay.sources.jsonlines import json_lines
 
@@ -55,3 +57,9 @@ def test_lines_do_not_check_their_whole_file_again(spark, small):
         json_lines(spark.read.parquet(f"{small}/file_bodies.parquet")).explain()
     per_line, _, per_file = out.getvalue().partition("Generate")
     assert "isValid()" in per_file and "isValid()" not in per_line
+
+
+def test_subscriber_messages_are_not_shuffled(spark, small):
+    tuples = statement_tuples(access.statement_log(spark, small), access.bucket_settings(spark, small))
+    arrivals = spark.range(9).selectExpr("'db' AS database", "'orders' AS table_name", "'b' AS bucket", "string(id) AS key", "now() AS event_time")
+    assert "hashpartitioning(principal" not in plan_text(subscriber_messages(arrivals, tuples))
