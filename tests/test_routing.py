@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from quay.functions import keys as K
 from quay.operators.classify import classify_objects
-from quay.operators.settings import resolve_bucket_settings
-from quay.sources.notifications import decode_notifications
+from quay.operators.routing import route_records
+from quay.operators.settings import attach_settings, resolve_bucket_settings
+from quay.sources.notifications import decode_notifications, decode_records
 
 
 def classify(spark, keys):
@@ -105,6 +106,27 @@ def test_bucket_settings(spark):
     assert rows["plainbucket"]["error"] is not None
 
 
+def test_records_of_one_bucket_stay_spread(spark):
+    """As in a stream, nothing measures the settings: a bucket with all records must still not end up in one task."""
+    # Tenant, account id and settings are made up for the test.
+    tenants = spark.createDataFrame([(1, "ops", "c", "003")], "line_no bigint, acronym string, description string, account_id string")
+    defaults = spark.createDataFrame([(1, "gluedb", "lake", "y")], "line_no bigint, code string, acronym string, description string")
+    configs = spark.createDataFrame([("ops-s3-west-raw", '{"glue_database": "mart"}')], "bucket string, body string")
+    notices = spark.range(400, numPartitions=4).select(F.col("id").alias("msg_id"), F.lit(message(("ops-s3-west-raw", "erp/orders/a.csv"))).alias("body"))
+    unmeasured = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in unmeasured}
+    try:
+        for name, value in unmeasured.items():
+            spark.conf.set(name, value)
+        records = decode_records(notices)
+        for routed in (route_records(records, tenants, defaults, configs), attach_settings(records, tenants, defaults, configs)):
+            tasks = routed.groupBy("database", F.spark_partition_id().alias("task")).count().collect()
+            assert sorted(tuple(r) for r in tasks) == [("mart_ops_raw", task, 100) for task in range(4)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_partition_period_end(spark):
     from quay.operators.listing import partition_period_end
     keys = {
