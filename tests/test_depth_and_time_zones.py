@@ -49,3 +49,21 @@ def test_dead_letters_are_written_once_with_exact_times(spark, tmp_path):
         assert written.count() == 2 == dead_letters_from(written).count()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_dead_letters_remember_only_deciding_runs(spark, tmp_path):
+    """Made-up runs: of forty failures, each logged twice, ten are kept; a success that arrives late but came earlier withdraws the letter."""
+    start = dt.datetime(2024, 5, 1)
+    schema = "run_id bigint, bucket string, key string, stage string, started_at timestamp, attempt int, status int, error string"
+
+    def run(i, status):
+        return i, "b", "k", "convert", start + dt.timedelta(minutes=i), i, status, None if status == 200 else f"e{i}"
+    letters, remembered = [], []
+    for rows in ([run(i, 500) for i in range(1, 41)] * 2, [run(i, 500) for i in range(1, 60)] + [run(70, 200)], [run(0, 200)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/runs")
+        run_to_end(start_dead_letters(spark.readStream.schema(schema).parquet(f"{tmp_path}/runs"), f"{tmp_path}/letters", f"{tmp_path}/checkpoint"))
+        written = spark.read.parquet(f"{tmp_path}/letters")
+        letters.append((written.count(), [r.error for r in dead_letters_from(written).collect()]))
+        remembered.append(spark.read.parquet(f"{tmp_path}/checkpoint/runs").count())
+    assert letters == [(1, ["e10"]), (1, ["e10"]), (2, [])]
+    assert remembered == [10, 11, 12]
