@@ -170,20 +170,27 @@ def _confirmed_components(rows: DataFrame, sketches: DataFrame, families: DataFr
     first compared within itself and with the family's leaders. Classes outside
     the family's largest component so far are then compared with all of it, so
     every pair of classes that is not connected by then meets in some group.
+    Both comparisons use one copy of the members' texts, so that the other texts
+    are shuffled only once, however many families are large.
     """
-    members = sketches.join(families, "node").groupBy("node", "family").agg(F.min(F.struct("id", "text_hash")).alias("copy"), F.first("n_shingles").alias("n_shingles"))
+    classes = sketches.join(families, "node").groupBy("node", "family").agg(F.min(F.struct("id", "text_hash")).alias("copy"), F.first("n_shingles").alias("n_shingles"))
     blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int")
-    sizes = members.groupBy("family").agg(blocks.alias("blocks"), F.ceil(F.count("*") / LEADERS).alias("leader_every"))
-    placed = members.join(sizes, "family").withColumns({
+    sizes = classes.groupBy("family").agg(blocks.alias("blocks"), F.ceil(F.count("*") / LEADERS).alias("leader_every"))
+    placed = classes.join(sizes, "family").withColumns({
         "block": _share("node", 0, "blocks"), "leads": _share("node", 1, "leader_every") == 0}).checkpoint()
 
     def pairs(firsts: Column, second: Column) -> Column:
         return F.transform(firsts, lambda first: F.struct(first.alias("i"), second.alias("j")))
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     met = F.when(F.col("leads"), everywhere).otherwise(F.array("block"))
-    roots = components(_links(rows, placed.withColumn("groups", pairs(met, F.lit(0))), size, percent))
+    same = (rows["text_hash"] == placed["copy.text_hash"]) & rows["id"].eqNullSafe(placed["copy.id"])
+    members = rows.join(placed, same).select("family", "node", "block", "blocks", "leads", "text")
     large = placed.filter("blocks > 1")
-    if large.isEmpty():
+    compared_once = large.isEmpty()
+    if not compared_once:
+        members = members.checkpoint()
+    roots = components(_links(members.withColumn("groups", pairs(met, F.lit(0))), size, percent))
+    if compared_once:
         return roots
 
     rooted = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -194,8 +201,9 @@ def _confirmed_components(rows: DataFrame, sketches: DataFrame, families: DataFr
     as_apart = F.transform(everywhere, lambda block: F.struct(F.col("rest_block").alias("i"), block.alias("j")))
     groups = F.array_union(pairs(F.sequence(F.lit(0), F.col("rest_blocks") - 1), F.col("block")),
                            F.when(F.col("apart"), as_apart).otherwise(F.array().cast("array<struct<i:int,j:int>>")))
-    meeting = rooted.join(rest, "family").withColumn("rest_block", _share("node", 2, "rest_blocks")).withColumn("groups", groups)
-    return components(roots.select("node", "root").union(_links(rows, meeting, size, percent)), "node", "root")
+    meeting = rooted.join(rest, "family").withColumn("rest_block", _share("node", 2, "rest_blocks")).select("node", groups.alias("groups"))
+    again = members.filter("blocks > 1").join(meeting, "node")
+    return components(roots.select("node", "root").union(_links(again, size, percent)), "node", "root")
 
 
 def _share(col: str, salt: int, parts: str) -> Column:
@@ -203,10 +211,9 @@ def _share(col: str, salt: int, parts: str) -> Column:
     return F.pmod(F.xxhash64(col, F.lit(salt)), F.col(parts)).cast("int")
 
 
-def _links(rows: DataFrame, chosen: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between classes of a family that share one of their ``groups``."""
-    same = (rows["text_hash"] == chosen["copy.text_hash"]) & rows["id"].eqNullSafe(chosen["copy.id"])
-    sets = rows.join(chosen, same).select("family", "node", "groups", "text") \
+    sets = members.select("family", "node", "groups", "text") \
         .mapInArrow(partial(_set_batches, size=size), "family binary, node binary, groups array<struct<i:int,j:int>>, members binary")
 
     def link_block(group: pa.Table) -> pa.Table:

@@ -63,6 +63,19 @@ def test_large_families_are_compared_block_by_block(texts, monkeypatch, leaders)
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in near.near_duplicates(texts(rows), size=4).collect()} == expected_components(rows)
 
 
+def test_large_families_do_not_read_all_texts_again(spark, texts, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", 300)
+    rows, read = family_rows(5), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    source = texts(rows).select("doc_id", "text").mapInArrow(counted, "doc_id bigint, text string")
+    assert near.near_duplicates(source, size=4).count() == len(rows)
+    assert read.value == 2 * len(rows)  # once for the sketches, once for the comparisons
+
+
 def test_near_duplicates_of_rows_without_id_or_text(texts):
     got = near.near_duplicates(texts([(None, "a b c d e f"), (9, "a b c d e f"), (None, None), (None, "p q r s t u")])).collect()
     assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in got) == [("9", "9", True), ("None", "9", False), ("None", "None", True), ("None", "None", True)]
